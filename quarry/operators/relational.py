@@ -154,3 +154,23 @@ def distinct_by_length(df: DataFrame, col: str, lengths: Sequence[int],
     return (wanted.join(counts, wanted.name_length == counts["__len"], "left")
             .select("name_length", F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name))
             .orderBy("name_length"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number every row 1..n in ``order`` without moving the table into one task.
+
+    The frame is range-partitioned on the order (a distributed sort); each partition's row
+    count gives the offset of the next partition (a table of one row per partition), and a
+    row number inside each partition plus its offset is the global position. Ties beyond
+    ``order`` must be broken by the caller for a deterministic numbering.
+    """
+    ordered = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
+    within = Window.partitionBy("__part").orderBy(*order)
+    numbered = ordered.withColumn("__pos", F.row_number().over(within))
+    sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
+    # one row per partition; the window runs over partition sizes only
+    offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__size").over(
+        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    return (numbered.join(F.broadcast(offsets.select("__part", "__offset")), "__part", "inner")
+            .withColumn(name, F.col("__pos") + F.col("__offset"))
+            .drop("__part", "__pos", "__offset"))
