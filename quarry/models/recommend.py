@@ -6,6 +6,8 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def fit_recommender(ratings: DataFrame, rank: int = 10, iterations: int = 50, reg: float = 0.01,
                     user: str = "user_id", item: str = "item_id", rating: str = "rating",
@@ -16,6 +18,7 @@ def fit_recommender(ratings: DataFrame, rank: int = 10, iterations: int = 50, re
     which keeps the lineage of 50 iterations short and lets a lost executor be recovered
     from the last checkpoint instead of from the first iteration.
     """
+    checkpoint_root(ratings.sparkSession)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
               coldStartStrategy="drop", nonnegative=False, implicitPrefs=False, seed=seed,
               checkpointInterval=10)
