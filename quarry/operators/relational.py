@@ -174,3 +174,18 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank"
     return (numbered.join(F.broadcast(offsets.select("__part", "__offset")), "__part", "inner")
             .withColumn(name, F.col("__pos") + F.col("__offset"))
             .drop("__part", "__pos", "__offset"))
+
+
+def parse_numbers(df: DataFrame, types: dict[str, str]) -> DataFrame:
+    """Cast text columns to numeric types; text that is not a number becomes NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})
+
+
+def pack_struct(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
+    """Combine columns into one struct value (for counting combinations as one key)."""
+    return df.withColumn(name, F.struct(*[F.col(c) for c in cols]))
+
+
+def reduce_column(df: DataFrame, col: str, agg: str = "sum") -> DataFrame:
+    """Fold a column to one value with a built-in aggregate (sum, min, max, avg, count)."""
+    return df.agg(getattr(F, agg)(F.col(col)).alias(f"{agg}_{col}"))

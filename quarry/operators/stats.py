@@ -255,3 +255,13 @@ def missing_counts(df: DataFrame) -> DataFrame:
 
 def type_name(dtype: T.DataType) -> str:
     return dtype.simpleString()
+
+
+def covariance_stats(df: DataFrame, a: str, b: str) -> DataFrame:
+    """Complete pairs of (a, b) with the sample variances, sample covariance and Pearson
+    correlation, in one aggregation. Incomplete pairs are skipped, not read as 0."""
+    both = F.col(a).isNotNull() & F.col(b).isNotNull()
+    x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
+    return df.agg(F.count(F.when(both, 1)).alias("pairs"), F.var_samp(x).alias(f"var_{a}"),
+                  F.var_samp(y).alias(f"var_{b}"), F.covar_samp(x, y).alias(f"cov_{a}_{b}"),
+                  safe_corr(x, y).alias(f"corr_{a}_{b}"))

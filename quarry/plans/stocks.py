@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_corr
 from quarry.operators import relational as rel
+from quarry.operators.stats import covariance_stats
 from quarry.sources.tables import read_table
 
 
@@ -248,6 +249,26 @@ FROM p
 """
 
 
+def quote_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variance, covariance and correlation of the open and close prices over complete pairs.
+
+    The statistics lesson of the original course, run over the quotes instead of generated
+    uniform columns.
+    """
+    return covariance_stats(load_quotes(spark, data_dir), "open", "close")
+
+
+QUOTE_PRICE_STATISTICS_SQL = """
+SELECT count(*) FILTER (WHERE open IS NOT NULL AND close IS NOT NULL) AS pairs,
+       var_samp(open) FILTER (WHERE close IS NOT NULL) AS var_open,
+       var_samp(close) FILTER (WHERE open IS NOT NULL) AS var_close,
+       covar_samp(open, close) AS cov_open_close,
+       CASE WHEN regr_count(close, open) >= 2 AND regr_sxx(close, open) > 0 AND regr_syy(close, open) > 0
+            THEN regr_sxy(close, open) / sqrt(regr_sxx(close, open) * regr_syy(close, open)) END AS corr_open_close
+FROM quotes
+"""
+
+
 def stock_market_report(spark: SparkSession, data_dir: str, ticker: str | None = None,
                         prefix: str = "A") -> DataFrame:
     """All fifteen questions in one run, one row per question with its answer as JSON text.

@@ -204,3 +204,26 @@ def test_text_round_trip(spark, tmp_path):
     write_text(df, str(tmp_path / "out"))
     back = [r.value for r in spark.read.text(str(tmp_path / "out")).collect()]
     assert sorted(back) == sorted(lines)
+
+
+def test_even_number_count_skips_non_numbers(spark):
+    from quarry.operators.text import even_number_count
+    df = spark.createDataFrame([("2 3 4 4 x 10",), ("-2 2.5  8",), (None,)], "value string")
+    got = {r.number: r["count"] for r in even_number_count(df, "value").collect()}
+    assert got == {2: 1, 4: 2, 10: 1, -2: 1, 8: 1}
+
+
+def test_parse_pack_and_reduce(spark):
+    df = spark.createDataFrame([("1", "a"), ("x", "b"), ("3", None)], "n string, s string")
+    parsed = rel.parse_numbers(df, {"n": "int"})
+    assert [r.n for r in parsed.collect()] == [1, None, 3]
+    assert rel.reduce_column(parsed, "n", "sum").collect()[0][0] == 4
+    packed = rel.pack_struct(parsed, ["n", "s"], "pair").groupBy("pair").count()
+    assert packed.count() == 3
+
+
+def test_union_and_intersection_of_token_lists(spark):
+    a = spark.createDataFrame([(w,) for w in ["um", "um", "dois", "dois", "tres"]], "w string")
+    b = spark.createDataFrame([(w,) for w in ["um", "quatro", "cinco"]], "w string")
+    assert rel.union_all(a, b).count() == 8
+    assert [r.w for r in rel.intersection(a, b).collect()] == ["um"]
