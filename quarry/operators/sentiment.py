@@ -24,21 +24,24 @@ NEGATIVE_BELOW = -0.1
 LABEL_POSITIVE, LABEL_NEGATIVE, LABEL_NEUTRAL = "positivo", "negativo", "neutro"
 # A scored word right after a negator counts this many times its polarity.
 NEGATION_FACTOR = -0.5
-# Largest lexicon shipped to tasks inside the query plan.
-MAX_INLINE_TERMS = 200_000
+# Largest lexicon shipped to tasks inside the query plan. A literal map is searched key by key,
+# so larger lexicons are joined with the exploded tokens instead (a hash join).
+MAX_INLINE_TERMS = 2_000
 
 
 def message_text(messages: DataFrame, payload: str = "payload") -> DataFrame:
     """Rows whose payload is a JSON object with a string ``text``, with that text decoded.
 
     Malformed payloads are recognised by the JSON reader's corrupt-record column and
-    skipped; they never fail the job.
+    skipped; they never fail the job. The payload is parsed once per row: the parse is a
+    generator output (``inline``), so the filter on its fields cannot be pushed below it and
+    re-evaluate the parse once per condition.
     """
     parsed = F.from_json(F.col(payload), PAYLOAD_SCHEMA,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-    out = messages.withColumn("__p", parsed)
-    return (out.where(F.col("__p").isNotNull() & F.col("__p._corrupt").isNull() & F.col("__p.text").isNotNull())
-            .withColumn("text", F.col("__p.text")).drop("__p"))
+    out = messages.select(*[F.col(c) for c in messages.columns if c != "text"],
+                          F.inline(F.array(parsed.alias("p"))))
+    return out.where(F.col("_corrupt").isNull() & F.col("text").isNotNull()).drop("_corrupt")
 
 
 def fold_accents(df: DataFrame, col: str = "text", out: str = "folded") -> DataFrame:
@@ -81,20 +84,26 @@ def lexicon_maps(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> Lexic
 def translate_expr(text: Column, maps: LexiconMaps) -> Column:
     """Lower-cased letter runs, each Portuguese term replaced by its gloss, joined by spaces."""
     tokens = letter_runs(text)
-    translated = F.transform(tokens, lambda t: F.when(F.map_contains_key(maps.glossary, t),
-                                                      F.try_element_at(maps.glossary, t)).otherwise(t))
+    translated = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(maps.glossary, t), t))
     return F.array_join(translated, " ")
 
 
-def polarity_expr(english: Column, maps: LexiconMaps) -> Column:
-    """Mean polarity of the scored words (a word after a negator counts -0.5 times), 0 when
-    none is scored, rounded to 6 decimals."""
-    toks = F.split(english, " ", -1)
-    values = F.transform(toks, lambda t, i: F.try_element_at(maps.polarity, t) * F.when(
-        (i > 0) & F.array_contains(maps.negators, F.get(toks, i - 1)), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)))
-    matched = F.filter(values, lambda v: v.isNotNull())
-    total = F.aggregate(matched, F.lit(0.0), lambda acc, v: acc + v)
-    return F.round(F.when(F.size(matched) == 0, F.lit(0.0)).otherwise(total / F.size(matched)), 6)
+def with_polarity(df: DataFrame, english: str, maps: LexiconMaps, out: str = "polarity") -> DataFrame:
+    """Add the mean polarity of the scored words of ``english`` (a word right after a negator
+    counts -0.5 times), 0 when none is scored, rounded to 6 decimals.
+
+    Each step is its own projection, so the token list and the matched values are computed
+    once per row; the previous token comes from a shifted copy of the list (linear work).
+    """
+    staged = df.withColumn("__toks", F.split(F.col(english), " ", -1))
+    toks = F.col("__toks")
+    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
+    scored = F.zip_with(toks, prev, lambda t, p: F.try_element_at(maps.polarity, t) * F.when(
+        F.array_contains(maps.negators, p), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)))
+    staged = staged.withColumn("__matched", F.filter(scored, lambda v: v.isNotNull())).drop("__toks")
+    total = F.aggregate(F.col("__matched"), F.lit(0.0), lambda acc, v: acc + v)
+    mean = F.when(F.size("__matched") == 0, F.lit(0.0)).otherwise(total / F.size("__matched"))
+    return staged.withColumn(out, F.round(mean, 6)).drop("__matched")
 
 
 def label_expr(polarity: Column) -> Column:
@@ -132,8 +141,8 @@ def score_messages(english: DataFrame, lexicon: DataFrame, key: str = "msg_id",
     """``(key, polarity, label)`` per input row of ``(key, english)``."""
     maps = maps or lexicon_maps(lexicon)
     if maps is not None:
-        pol = polarity_expr(F.col("english"), maps)
-        return english.select(key, pol.alias("polarity")).withColumn("label", label_expr(F.col("polarity")))
+        scored = with_polarity(english.select(key, "english"), "english", maps)
+        return scored.select(key, "polarity").withColumn("label", label_expr(F.col("polarity")))
     return _score_by_join(english, lexicon, key)
 
 

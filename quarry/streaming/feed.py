@@ -54,8 +54,8 @@ def scored_messages(messages: DataFrame, maps: S.LexiconMaps) -> DataFrame:
     """Each valid message with its polarity and label (stateless, lexicon inlined)."""
     texts = S.message_text(messages)
     english = texts.select("msg_id", S.translate_expr(F.col("text"), maps).alias("english"))
-    pol = S.polarity_expr(F.col("english"), maps)
-    return english.select("msg_id", pol.alias("polarity")).withColumn("label", S.label_expr(F.col("polarity")))
+    return (S.with_polarity(english, "english", maps).select("msg_id", "polarity")
+            .withColumn("label", S.label_expr(F.col("polarity"))))
 
 
 def sentiment_counts(messages: DataFrame, maps: S.LexiconMaps) -> DataFrame:
