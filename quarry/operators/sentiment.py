@@ -123,17 +123,18 @@ def translate_terms(texts: DataFrame, lexicon: DataFrame, key: str = "msg_id",
 
 
 def _translate_by_join(texts: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
+    """Join path: one row per token (an empty text keeps one NULL token), a hash join with the
+    glossary, and one regroup per message, whose size is that message's token count. The row
+    id is taken once, in a single branch, so no re-evaluation can disagree with it."""
     rows = texts.select(key, "text").withColumn("__row", F.monotonically_increasing_id())
-    toks = rows.select("__row", key, F.posexplode(letter_runs(F.col("text"))).alias("pos", "tok"))
+    toks = rows.select("__row", key, F.posexplode_outer(letter_runs(F.col("text"))).alias("pos", "tok"))
     gloss = (lexicon.where(F.col("lang") == "pt").select(F.col("term").alias("tok"), "gloss")
              .dropDuplicates(["tok"]))
-    mapped = toks.join(gloss, "tok", "left").select("__row", "pos",
-                                                    F.when(F.col("gloss").isNotNull(), F.col("gloss"))
-                                                    .otherwise(F.col("tok")).alias("word"))
-    # one group per message: its size is that message's token count
-    joined = mapped.groupBy("__row").agg(F.array_join(F.transform(
-        F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s: s["word"]), " ").alias("english"))
-    return rows.join(joined, "__row", "left").select(key, F.coalesce("english", F.lit("")).alias("english"))
+    mapped = toks.join(gloss, "tok", "left").select(
+        "__row", key, "pos", F.when(F.col("gloss").isNotNull(), F.col("gloss")).otherwise(F.col("tok")).alias("word"))
+    words = F.filter(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s_: s_["word"].isNotNull())
+    return mapped.groupBy("__row").agg(F.first(key).alias(key), F.array_join(
+        F.transform(words, lambda s_: s_["word"]), " ").alias("english")).select(key, "english")
 
 
 def score_messages(english: DataFrame, lexicon: DataFrame, key: str = "msg_id",
@@ -147,17 +148,18 @@ def score_messages(english: DataFrame, lexicon: DataFrame, key: str = "msg_id",
 
 
 def _score_by_join(english: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
+    """Join path: one row per token with its predecessor, a hash join with the scored terms
+    and the negators, and one mean per message (a single branch, as in the translator)."""
     rows = english.select(key, "english").withColumn("__row", F.monotonically_increasing_id())
-    toks = rows.select("__row", F.posexplode(F.split("english", " ", -1)).alias("pos", "tok"))
+    toks = rows.select("__row", key, F.posexplode(F.split("english", " ", -1)).alias("pos", "tok"))
     en = lexicon.where(F.col("lang") == "en").dropDuplicates(["term"])
     pol = en.where(F.col("polarity").isNotNull()).select(F.col("term").alias("tok"), "polarity")
     neg = en.where(F.col("negates")).select(F.col("term").alias("prev"), F.lit(True).alias("after_negator"))
     w = Window.partitionBy("__row").orderBy("pos")
-    scored = (toks.withColumn("prev", F.lag("tok").over(w)).join(pol, "tok", "inner")
+    scored = (toks.withColumn("prev", F.lag("tok").over(w)).join(pol, "tok", "left")
               .join(neg, "prev", "left")
-              .select("__row", (F.col("polarity") * F.when(F.col("after_negator"), F.lit(NEGATION_FACTOR))
-                                .otherwise(F.lit(1.0))).alias("v")))
-    means = scored.groupBy("__row").agg(F.avg("v").alias("__mean"))
-    out = rows.join(means, "__row", "left").select(
-        key, F.round(F.coalesce("__mean", F.lit(0.0)), 6).alias("polarity"))
+              .select("__row", key, (F.col("polarity") * F.when(F.col("after_negator"), F.lit(NEGATION_FACTOR))
+                                     .otherwise(F.lit(1.0))).alias("v")))
+    means = scored.groupBy("__row").agg(F.first(key).alias(key), F.avg("v").alias("__mean"))
+    out = means.select(key, F.round(F.coalesce("__mean", F.lit(0.0)), 6).alias("polarity"))
     return out.withColumn("label", label_expr(F.col("polarity")))
