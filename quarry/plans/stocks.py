@@ -269,32 +269,71 @@ FROM quotes
 """
 
 
+def _as_json(df: DataFrame) -> DataFrame:
+    return df.agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias("answer"))
+
+
 def stock_market_report(spark: SparkSession, data_dir: str, ticker: str | None = None,
                         prefix: str = "A") -> DataFrame:
     """All fifteen questions in one run, one row per question with its answer as JSON text.
 
-    Each answer is a small aggregate (at most a top-5 list), so the report is a union of
-    one-row frames; each question scans only the columns it needs.
+    The questions share passes over the quotes instead of scanning once per question:
+    one global aggregation answers the counts, shares and one-ticker summaries; one
+    aggregation per ticker (a single shuffle, reused by every answer built on it) answers
+    volatility, traded volume, prefixes and name lengths; one aggregation per date answers
+    the busiest dates. The best-gain days and the two-ticker correlation filter one or two
+    tickers, which Parquet row-group statistics can skip to.
     """
+    q = load_quotes(spark, data_dir)
+    t = _ticker(q, ticker)
+    mine = F.col("name") == t
+    high, vol = F.when(mine, F.col("high")), F.when(mine, F.col("volume"))
+    both_oc = F.col("open").isNotNull() & F.col("close").isNotNull()
+    both_ch = F.col("close").isNotNull() & F.col("high").isNotNull()
+    overall = q.agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(mine).alias("ticker_rows"),
+        (F.avg(F.when(both_oc, (F.col("close") > F.col("open")).cast("int"))) * 100.0).alias("up_pct"),
+        (F.avg(F.when(both_ch, (F.col("close") == F.col("high")).cast("int"))) * 100.0).alias("at_high_pct"),
+        F.count(high).alias("n_high"), F.avg(high).alias("mean_high"), F.stddev_samp(high).alias("stddev_high"),
+        F.min(high).cast("double").alias("min_high"), F.max(high).cast("double").alias("max_high"),
+        F.count(vol).alias("n_volume"), F.avg(vol).alias("mean_volume"), F.stddev_samp(vol).alias("stddev_volume"),
+        F.min(vol).alias("min_volume"), F.max(vol).alias("max_volume"))
+    per_name = q.groupBy("name").agg(F.stddev_samp("close").alias("stddev_close"),
+                                     F.sum("volume").alias("total_volume"))
+    named = per_name.where(F.col("name").isNotNull())
+    traded = per_name.where(F.col("total_volume").isNotNull())
+    per_date = (q.groupBy("date").agg(F.sum("volume").alias("total_volume"))
+                .where(F.col("total_volume").isNotNull()))
+    lengths = q.sparkSession.createDataFrame([(n,) for n in range(1, 6)], "name_length int")
+    by_length = (lengths.join(named.groupBy(F.length("name").alias("name_length"))
+                              .agg(F.count(F.lit(1)).alias("tickers")), "name_length", "left")
+                 .select("name_length", F.coalesce("tickers", F.lit(0)).cast("bigint").alias("tickers")))
     answers = [
-        (1, "rows", quote_row_count(spark, data_dir)),
-        (2, "rows of one ticker", ticker_row_count(spark, data_dir, ticker)),
-        (3, "companies", company_count(spark, data_dir)),
-        (4, "share of days closing up", up_close_share(spark, data_dir)),
-        (5, "highest price of one ticker", ticker_high_summary(spark, data_dir, ticker)),
-        (6, "most volatile tickers", most_volatile_tickers(spark, data_dir)),
-        (7, "busiest trade dates", busiest_trade_dates(spark, data_dir)),
-        (8, "most traded tickers", most_traded_tickers(spark, data_dir)),
-        (9, "tickers with prefix", tickers_with_prefix_count(spark, data_dir, prefix)),
-        (10, "share of days closing at the high", close_at_high_share(spark, data_dir)),
+        (1, "rows", overall.select("rows")),
+        (2, "rows of one ticker", overall.select(t.alias("name"), F.col("ticker_rows").alias("rows"))),
+        (3, "companies", named.agg(F.count(F.lit(1)).alias("companies"))),
+        (4, "share of days closing up", overall.select("up_pct")),
+        (5, "highest price of one ticker", overall.select(F.col("n_high").alias("n"), "mean_high", "stddev_high",
+                                                           "min_high", "max_high")),
+        (6, "most volatile tickers", rel.with_rank(
+            per_name, [F.col("stddev_close").desc_nulls_last(), F.col("name").asc()], 5)
+            .select("rank", "name", "stddev_close")),
+        (7, "busiest trade dates", rel.with_rank(per_date, [F.col("total_volume").desc(), F.col("date").asc()], 5)
+            .select("rank", "date", "total_volume")),
+        (8, "most traded tickers", rel.with_rank(traded, [F.col("total_volume").desc(), F.col("name").asc()], 5)
+            .select("rank", "name", "total_volume")),
+        (9, "tickers with prefix", named.where(F.col("name").startswith(F.lit(prefix)))
+            .agg(F.count(F.lit(1)).alias("tickers")).select(F.lit(prefix).alias("prefix"), "tickers")),
+        (10, "share of days closing at the high", overall.select("at_high_pct")),
         (11, "best intraday gain days", best_intraday_gain_days(spark, data_dir, ticker)),
-        (12, "volume of one ticker", ticker_volume_summary(spark, data_dir, ticker)),
-        (13, "tickers by name length", ticker_count_by_length(spark, data_dir)),
-        (14, "least traded tickers", least_traded_tickers(spark, data_dir)),
-        (15, "correlation of two tickers", ticker_close_correlation(spark, data_dir)),
+        (12, "volume of one ticker", overall.select(F.col("n_volume").alias("n"), "mean_volume", "stddev_volume",
+                                                    "min_volume", "max_volume")),
+        (13, "tickers by name length", by_length),
+        (14, "least traded tickers", rel.with_rank(traded, [F.col("total_volume").asc(), F.col("name").asc()], 5)
+            .select("rank", "name", "total_volume")),
+        (15, "correlation of two tickers", ticker_close_correlation(spark, data_dir, ticker)),
     ]
-    frames = [df.agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias("answer"))
-              .select(F.lit(i).alias("question"), F.lit(topic).alias("topic"), "answer")
+    frames = [_as_json(df).select(F.lit(i).alias("question"), F.lit(topic).alias("topic"), "answer")
               for i, topic, df in answers]
     out = frames[0]
     for f in frames[1:]:

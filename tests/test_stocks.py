@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import stocks
 from tests.conftest import check_against_sql
@@ -39,3 +40,18 @@ def test_minimum_slice_values(spark, sf_small):
     assert [r.rank for r in rows] == [1, 2, 3, 4, 5]
     stds = [r.stddev_close for r in rows]
     assert stds == sorted(stds, reverse=True)
+
+
+def test_report_answers_equal_the_single_queries(spark, sf_mid):
+    import json
+    report = {r.question: json.loads(r.answer) for r in stocks.stock_market_report(spark, sf_mid).collect()}
+    singles = [stocks.quote_row_count, stocks.ticker_row_count, stocks.company_count, stocks.up_close_share,
+               stocks.ticker_high_summary, stocks.most_volatile_tickers, stocks.busiest_trade_dates,
+               stocks.most_traded_tickers, stocks.tickers_with_prefix_count, stocks.close_at_high_share,
+               stocks.best_intraday_gain_days, stocks.ticker_volume_summary, stocks.ticker_count_by_length,
+               stocks.least_traded_tickers, stocks.ticker_close_correlation]
+    for i, fn in enumerate(singles, start=1):
+        df = fn(spark, sf_mid)
+        want = json.loads(df.agg(F.to_json(F.collect_list(F.struct(*df.columns)))).collect()[0][0])
+        key = lambda d: json.dumps(d, sort_keys=True)
+        assert sorted(report[i], key=key) == sorted(want, key=key), i
