@@ -6,7 +6,7 @@ is unstable across files, so production jobs should always pass one.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,9 +60,11 @@ def scan_ratings(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     return spark.read.schema(RATINGS_SCHEMA).option("sep", sep).csv(path)
 
 
-def from_rows(spark: SparkSession, rows: Iterable, schema: T.StructType | str) -> DataFrame:
-    """A small lookup table from literal rows or a pandas frame."""
-    return spark.createDataFrame(rows if not isinstance(rows, Iterable) else list(rows), schema)
+def from_rows(spark: SparkSession, rows, schema: T.StructType | str) -> DataFrame:
+    """A small lookup table from literal rows (any iterable of tuples) or a pandas frame."""
+    if hasattr(rows, "to_records") or isinstance(rows, list):
+        return spark.createDataFrame(rows, schema)
+    return spark.createDataFrame(list(rows), schema)
 
 
 def unit_uniform(col: Column) -> Column:
