@@ -107,6 +107,28 @@ def top_groups(df: DataFrame, keys: Sequence[str], measure: Column, k: int = 5,
     return ranked.select("rank", *keys, name)
 
 
+def bottom_groups(df: DataFrame, keys: Sequence[str], measure: Column, k: int = 5,
+                  name: str = "measure") -> DataFrame:
+    """Groups with the smallest aggregate, ties by keys ascending, with rank."""
+    return top_groups(df, keys, measure, k, ascending=True, name=name)
+
+
+def top_rows(df: DataFrame, by: Column, k: int, tie_breakers: Sequence[Column] = (),
+             name: str = "rank") -> DataFrame:
+    """The k rows with the largest ``by`` (NULLs last), numbered from 1."""
+    return with_rank(df.where(by.isNotNull()), [by.desc(), *tie_breakers], k, name)
+
+
+def head(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """The first n rows, in ``order`` when given (a top-n, not a full sort)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def sort_by_key(df: DataFrame, keys: Sequence[str], ascending: bool = True) -> DataFrame:
+    """Rows in key order (a distributed range-partitioned sort)."""
+    return df.orderBy(*[F.col(k).asc_nulls_first() if ascending else F.col(k).desc_nulls_last() for k in keys])
+
+
 def rows_at_max(df: DataFrame, expr: Column, name: str) -> DataFrame:
     """Every row attaining the maximum of ``expr``, ties and repeats kept.
 
@@ -189,3 +211,8 @@ def pack_struct(df: DataFrame, cols: Sequence[str], name: str) -> DataFrame:
 def reduce_column(df: DataFrame, col: str, agg: str = "sum") -> DataFrame:
     """Fold a column to one value with a built-in aggregate (sum, min, max, avg, count)."""
     return df.agg(getattr(F, agg)(F.col(col)).alias(f"{agg}_{col}"))
+
+
+def join_on_keys(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on a composite key (for example actual and predicted ratings by user and item)."""
+    return a.join(b, list(keys), "inner")

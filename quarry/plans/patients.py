@@ -229,13 +229,16 @@ def stroke_tree_mixed(spark: SparkSession, data_dir: str, train_share: float = 0
     return _mixed_model(spark, data_dir, train_share)[1]
 
 
-def stroke_tree_explain(spark: SparkSession, data_dir: str, train_share: float = 0.75) -> DataFrame:
-    """Importance of each feature of the mixed tree, with its depth and node count."""
-    model, _ = _mixed_model(spark, data_dir, train_share)
+def _explain(spark: SparkSession, model) -> DataFrame:
     rows = classify.tree_explanation(model, MIXED_NAMES)
     return spark.createDataFrame(rows, "position int, feature string, importance double, depth int, nodes int")
 
 
+def stroke_tree_explain(spark: SparkSession, data_dir: str, train_share: float = 0.75) -> DataFrame:
+    """Importance of each feature of the mixed tree, with its depth and node count."""
+    return _explain(spark, _mixed_model(spark, data_dir, train_share)[0])
+
+
 def stroke_rule(p: DataFrame) -> DataFrame:
     """A fixed risk rule: older with high glucose, or middle-aged with hypertension."""
     rule = ((F.col("age") > 60) & (F.col("avg_glucose_level") > 140)) | ((F.col("age") > 45) & (F.col("hypertension") == 1))
@@ -313,6 +316,7 @@ GROUP BY ALL HAVING count(*) > 0.4 * (SELECT count(*) FROM patients)
 
 def stroke_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study in one run: each answer as JSON text, one row per question."""
+    mixed_model, mixed_metrics = _mixed_model(spark, data_dir, 0.75)
     answers = [
         ("table shape", patient_table_shape(spark, data_dir)),
         ("summary", patient_summary(spark, data_dir)),
@@ -324,8 +328,8 @@ def stroke_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("stroke over 50", stroke_over_age_count(spark, data_dir)),
         ("means by stroke", means_by_stroke(spark, data_dir)),
         ("numeric tree", stroke_tree_numeric(spark, data_dir)),
-        ("mixed tree", stroke_tree_mixed(spark, data_dir)),
-        ("mixed tree explained", stroke_tree_explain(spark, data_dir)),
+        ("mixed tree", mixed_metrics),
+        ("mixed tree explained", _explain(spark, mixed_model)),
     ]
     frames = [df.agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias("answer"))
               .select(F.lit(i + 1).alias("question"), F.lit(topic).alias("topic"), "answer")

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quarry.streaming.ops import stream_count, stream_distinct, stream_mean_by, with_lineage, with_watermark
 from quarry.streaming.sinks import sink_parquet
 from quarry.streaming.sources import stream_json, stream_parquet
 
@@ -47,10 +48,9 @@ def log_stream(spark: SparkSession, source: str, files_per_trigger: int | None =
 
 def enrich_logs(raw: DataFrame, delay: str = "1 minute") -> DataFrame:
     """Landing rows: parsed event time, the source file, processing time (with a watermark)."""
-    return (raw.select(parse_event_time(F.col("timestamp")).alias("timestamp"), "bytes", "host", "http_reply",
-                       "request", F.col("_metadata.file_path").alias("input_file_name"),
-                       F.current_timestamp().alias("processed_time"))
-            .withWatermark("processed_time", delay))
+    parsed = with_lineage(raw.withColumn("timestamp", parse_event_time(F.col("timestamp"))))
+    return with_watermark(parsed.select("timestamp", "bytes", "host", "http_reply", "request",
+                                        "input_file_name", "processed_time"), "processed_time", delay)
 
 
 def ingest_logs(spark: SparkSession, source: str, landing: str, checkpoint: str,
@@ -64,7 +64,7 @@ def ingest_logs(spark: SparkSession, source: str, landing: str, checkpoint: str,
 def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = 1,
                   delay: str = "1 minute") -> DataFrame:
     """The landing folder read as a second stream, with a watermark on processing time."""
-    return stream_parquet(spark, landing, LANDED_SCHEMA, files_per_trigger).withWatermark("processed_time", delay)
+    return with_watermark(stream_parquet(spark, landing, LANDED_SCHEMA, files_per_trigger), "processed_time", delay)
 
 
 def ok_reply_count(logs: DataFrame) -> DataFrame:
@@ -76,12 +76,12 @@ def ok_reply_count(logs: DataFrame) -> DataFrame:
 
 def landed_row_count(landed: DataFrame) -> DataFrame:
     """Running total of landed rows."""
-    return landed.groupBy().agg(F.count(F.lit(1)).alias("landed_rows"))
+    return stream_count(landed, "landed_rows")
 
 
 def landed_mean_bytes_by_host(landed: DataFrame) -> DataFrame:
     """Running mean reply size per host (NULL host its own group)."""
-    return landed.groupBy("host").agg(F.avg("bytes").alias("mean_bytes"))
+    return stream_mean_by(landed, ["host"], "bytes", "mean_bytes")
 
 
 def landed_distinct_requests(landed: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def landed_distinct_requests(landed: DataFrame) -> DataFrame:
     The de-duplication state holds every distinct request seen; it is never evicted
     because a repeat may arrive at any time.
     """
-    return landed.select("request").dropDuplicates(["request"])
+    return stream_distinct(landed, ["request"])
 
 
 def reply_window_counts(logs: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
