@@ -94,3 +94,30 @@ def mean_fare_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEAN_FARE_BY_CLASS_SQL = "SELECT pclass, count(*) AS passengers, avg(fare) AS mean_fare FROM passengers GROUP BY pclass"
+
+
+def passenger_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passenger lesson end to end, one row per step with its result as JSON text:
+    profile with quartiles, survival by sex, ports, the cleaned manifest's size, the largest
+    families, the age-fare correlation and the mean fare per class."""
+    p = load_passengers(spark, data_dir)
+    cleaned = passenger_cleaned(spark, data_dir)
+    steps = [
+        ("summary", stats.summarize(p, ["age", "fare", "sibsp", "parch"])),
+        ("survival by sex", passenger_survival_by_sex(spark, data_dir)),
+        ("ports", passenger_embarked_counts(spark, data_dir)),
+        ("cleaned", cleaned.agg(F.count(F.lit(1)).alias("rows"),
+                                F.count_if(F.col("embarked").isNull()).alias("missing_ports"))),
+        ("largest families", largest_families(spark, data_dir, 5)),
+        ("top fares", rel.top_rows(p, F.col("fare"), 5, [F.col("passenger_id").asc()])
+         .select("rank", "passenger_id", "name", "fare")),
+        ("age and fare", passenger_age_fare_correlation(spark, data_dir)),
+        ("mean fare by class", mean_fare_by_class(spark, data_dir)),
+    ]
+    frames = [df.agg(F.to_json(F.collect_list(F.struct(*df.columns))).alias("answer"))
+              .select(F.lit(i + 1).alias("step"), F.lit(topic).alias("topic"), "answer")
+              for i, (topic, df) in enumerate(steps)]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

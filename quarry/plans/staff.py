@@ -74,3 +74,19 @@ def title_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TITLE_DEDUP_SQL = "SELECT DISTINCT id, title FROM job_titles"
+
+
+def mean_age_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age per name of the staff list, computed as a built-in average and by hand from
+    partial sums and counts (the two forms must agree). Names are compared exactly; NULL
+    names form one group; NULL ages are skipped."""
+    people = read_table(spark, data_dir, "staff")
+    return people.groupBy("name").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("age").alias("mean_age"),
+        (F.sum("age") / F.count("age")).alias("mean_age_by_hand"))
+
+
+MEAN_AGE_BY_NAME_SQL = """
+SELECT name, count(*) AS rows, avg(age) AS mean_age, sum(age) / count(age) AS mean_age_by_hand
+FROM staff GROUP BY name
+"""
