@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,26 +38,77 @@ def predict_ratings(model: ALSModel, pairs: DataFrame, user: str = "user_id", it
             .withColumn("prediction", F.col("prediction").cast("double")).drop("__u", "__i"))
 
 
-def _top_k(recs: DataFrame, key: str, other: str, k: int) -> DataFrame:
-    """Explode ALS recommendation arrays into ranked rows with distinct partners."""
-    exploded = recs.select(F.col(key).cast("bigint").alias(key),
-                           F.posexplode("recommendations").alias("pos", "rec"))
-    out = exploded.select(key, (F.col("pos") + 1).cast("int").alias("rank"),
-                          F.col(f"rec.{other}").cast("bigint").alias(other),
-                          F.col("rec.rating").cast("double").alias("score"))
-    # the arrays are already sorted by score; re-rank to break score ties by partner id
-    w = Window.partitionBy(key).orderBy(F.col("score").desc(), F.col(other).asc())
-    return out.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+# Candidate factor rows shipped to tasks per chunk, and score-matrix cells per scoring step
+# (bounds the memory of one task: rows x rank x 8 bytes, and cells x 8 bytes).
+CHUNK_ROWS = 250_000
+SCORE_CELLS = 8_000_000
+
+
+def _score_chunk(ids: np.ndarray, mat: np.ndarray, k: int, query_col: str, cand_col: str):
+    """mapInPandas body: top k candidates of one chunk for each query row of the batch."""
+    kk = min(k, len(ids))
+    step = max(1, SCORE_CELLS // max(1, len(ids)))
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty or kk == 0:
+                continue
+            q_ids = pdf[query_col].to_numpy()
+            q_mat = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            for lo in range(0, len(q_ids), step):
+                scores = q_mat[lo:lo + step] @ mat.T
+                top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
+                rows = np.repeat(q_ids[lo:lo + step], kk)
+                yield pd.DataFrame({query_col: rows, cand_col: ids[top].ravel(),
+                                    "score": np.take_along_axis(scores, top, axis=1).ravel()})
+    return run
+
+
+def top_k_by_dot_product(queries: DataFrame, candidates: DataFrame, k: int, query_col: str,
+                         cand_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+    """For every query row, the k candidates with the largest factor dot product, ranked
+    1..k (score descending, ties by candidate id). Exact, with no cross join.
+
+    Candidates are split into hash chunks of at most about ``chunk_rows`` rows; each chunk is
+    broadcast (its size is the checked bound) and every task scores its own query rows
+    against it with NumPy, keeping only the top k per chunk. The per-chunk winners (k x
+    chunks rows per query) are then merged per query by a window.
+    """
+    spark = queries.sparkSession
+    total = candidates.count()
+    chunks = max(1, math.ceil(total / chunk_rows))
+    tagged = candidates.withColumn("__chunk", F.pmod(F.xxhash64(F.col("id")), F.lit(chunks)))
+    schema = f"{query_col} bigint, {cand_col} bigint, score double"
+    q = queries.select(F.col("id").cast("bigint").alias(query_col), "features")
+    parts = []
+    for c in range(chunks):
+        rows = tagged.where(F.col("__chunk") == c).select("id", "features").collect()
+        if not rows:
+            continue
+        ids = np.array([r.id for r in rows], dtype=np.int64)
+        mat = np.array([r.features for r in rows], dtype=np.float64)
+        shipped = spark.sparkContext.broadcast((ids, mat))
+        parts.append(q.mapInPandas(
+            lambda it, b=shipped: _score_chunk(b.value[0], b.value[1], k, query_col, cand_col)(it), schema))
+    if not parts:
+        return spark.createDataFrame([], schema + ", rank int")
+    merged = parts[0]
+    for p_ in parts[1:]:
+        merged = merged.unionByName(p_)
+    w = Window.partitionBy(query_col).orderBy(F.col("score").desc(), F.col(cand_col).asc())
+    return merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def recommend_items(model: ALSModel, k: int = 5, user: str = "user_id", item: str = "item_id") -> DataFrame:
     """The k best items for every training user (rated items are not excluded)."""
-    return _top_k(model.recommendForAllUsers(k), user, item, k).select(user, "rank", item, "score")
+    return top_k_by_dot_product(model.userFactors, model.itemFactors, k, user, item).select(
+        user, "rank", item, "score")
 
 
 def recommend_users(model: ALSModel, k: int = 5, user: str = "user_id", item: str = "item_id") -> DataFrame:
     """The k users scoring each training item highest."""
-    return _top_k(model.recommendForAllItems(k), item, user, k).select(item, "rank", user, "score")
+    return top_k_by_dot_product(model.itemFactors, model.userFactors, k, item, user).select(
+        item, "rank", user, "score")
 
 
 def latent_factors(model: ALSModel) -> DataFrame:

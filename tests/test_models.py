@@ -90,3 +90,21 @@ def test_recommender_laws(spark, sf_small):
         assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
         assert all(a.score >= b.score for a, b in zip(recs, recs[1:]))
         assert len({r.item_id for r in recs}) == len(recs)
+
+
+def test_chunked_top_k_equals_all_pairs(spark, sf_small):
+    from quarry.models import recommend
+    model, _ = ratings._fitted(spark, sf_small, 10, 10, 0.7)
+    ours = recommend.top_k_by_dot_product(model.userFactors, model.itemFactors, 5, "user_id", "item_id",
+                                          chunk_rows=7).collect()
+    spark_recs = model.recommendForAllUsers(5).collect()
+    want = {r.user_id: [x.rating for x in r.recommendations] for r in spark_recs}
+    got = {}
+    for r in ours:
+        got.setdefault(r.user_id, []).append((r["rank"], r.score))
+    assert set(got) == set(want)
+    for u, recs in got.items():
+        scores = [s for _, s in sorted(recs)]
+        assert len(scores) == len(want[u])
+        for a, b in zip(scores, want[u]):
+            assert math.isclose(a, b, rel_tol=1e-4, abs_tol=1e-4)
