@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,8 +70,9 @@ def final_state(spark: SparkSession, out_dir: str, mode: str, keys: Sequence[str
         last = published.agg(F.max("batch_id")).scalar()
         return published.where(F.col("batch_id") == last).select(*cols)
     if mode == "update":
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return published.withColumn("__n", F.row_number().over(w)).where(F.col("__n") == 1).select(*cols)
+        # the latest emission per key; max_by aggregates partially before the shuffle
+        latest = published.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("__row"))
+        return latest.select(*[F.col(f"__row.{c}").alias(c) for c in cols])
     return published.select(*cols)
 
 

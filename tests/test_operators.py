@@ -227,3 +227,21 @@ def test_union_and_intersection_of_token_lists(spark):
     b = spark.createDataFrame([(w,) for w in ["um", "quatro", "cinco"]], "w string")
     assert rel.union_all(a, b).count() == 8
     assert [r.w for r in rel.intersection(a, b).collect()] == ["um"]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.one_of(st.none(), st.integers(-5, 5).map(float), st.floats(-1e6, 1e6)), min_size=1, max_size=40),
+       st.integers(1, 6))
+def test_exact_quantiles_property(spark, values, parts):
+    df = spark.createDataFrame([(v,) for v in values], "x double").repartition(parts)
+    got = stats.exact_quantiles(df, ["x"], {"q1": 0.25, "median": 0.5, "q3": 0.75, "top": 1.0}).collect()
+    present = [v for v in values if v is not None]
+    if not present:
+        assert got == []
+        return
+    r = got[0]
+    assert (r.q1, r.median, r.q3, r.top) == tuple(brute_quantile(present, p) for p in (0.25, 0.5, 0.75, 1.0))
