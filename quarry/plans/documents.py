@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import split_lines, tokens_by_space, tokens_by_whitespace
+from quarry.functions.text import split_lines, tokens_by_whitespace
+from quarry.operators import text as text_ops
 from quarry.session import scratch_path
-from quarry.sources.files import write_text
 from quarry.sources.tables import read_table
 
 
@@ -23,9 +23,7 @@ def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each token split at single spaces and line feeds (empty tokens kept)."""
-    docs = load_documents(spark, data_dir)
-    words = docs.select(F.explode(tokens_by_space(F.col("text"), also_line_feed=True)).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    return text_ops.word_count(load_documents(spark, data_dir), "text", also_line_feed=True)
 
 
 WORD_COUNT_SQL = """
@@ -37,10 +35,8 @@ GROUP BY word
 
 def prefixed_word_counts(spark: SparkSession, data_dir: str, prefix: str = "a") -> DataFrame:
     """Occurrences of whitespace-separated words starting with ``prefix`` (case-sensitive)."""
-    docs = load_documents(spark, data_dir)
-    words = docs.select(F.explode(tokens_by_whitespace(F.col("text"))).alias("word"))
-    return (words.where(F.col("word").startswith(F.lit(prefix)))
-            .groupBy("word").agg(F.count(F.lit(1)).alias("count")))
+    words = text_ops.tokens_with_prefix(load_documents(spark, data_dir), "text", prefix)
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
 # Unicode White_Space written for RE2, whose \s is ASCII only
@@ -62,8 +58,7 @@ def document_lines(docs: DataFrame) -> DataFrame:
 
 def line_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line with its length in Unicode code points."""
-    lines = document_lines(load_documents(spark, data_dir))
-    return lines.withColumn("chars", F.char_length("line").cast("int"))
+    return text_ops.line_lengths(document_lines(load_documents(spark, data_dir)), "line")
 
 
 LINE_LENGTHS_SQL = """

@@ -3,8 +3,6 @@
 import math
 import random
 
-import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import fold_accents_expr, tokens_by_space, tokens_by_whitespace

@@ -1,6 +1,5 @@
 """Streaming sources and jobs on small files written by the tests: streams equal batch."""
 
-import os
 
 import pandas as pd
 from pyspark.sql import functions as F
