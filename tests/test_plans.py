@@ -46,3 +46,14 @@ def test_report_reuses_the_per_ticker_shuffle(spark, sf_small):
     df = stocks.stock_market_report(spark, sf_small)
     df.collect()
     assert "ReusedExchange" in plan(df)
+
+
+@pytest.mark.parametrize("query,partial", [
+    (logs.top_hosts_by_bytes, "partial_sum"), (documents.word_count, "partial_count"),
+    (stocks.most_volatile_tickers, "partial_stddev_samp"), (feed.track_messages, "partial_min_by"),
+])
+def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small, query, partial):
+    # a key holding a large share of rows becomes one partial row per task before the exchange
+    text = plan(query(spark, sf_small))
+    assert partial in text
+    assert text.index("Exchange hashpartitioning") < text.rindex(partial)
