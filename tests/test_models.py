@@ -107,3 +107,19 @@ def test_chunked_top_k_equals_all_pairs(spark, sf_small):
         assert len(scores) == len(want[u])
         for a, b in zip(scores, want[u]):
             assert math.isclose(a, b, rel_tol=1e-4, abs_tol=1e-4)
+
+
+def test_top_users_per_item_laws(spark, sf_small):
+    top = ratings.top_users_per_item(spark, sf_small, iterations=10).collect()
+    factors = {(r.side, r.id): np.array(r.factors) for r in ratings.latent_factors(spark, sf_small, iterations=10).collect()}
+    users = [i for s, i in factors if s == "user"]
+    by_item = {}
+    for r in top:
+        by_item.setdefault(r.item_id, []).append(r)
+    assert set(by_item) == {i for s, i in factors if s == "item"}
+    for item, recs in list(by_item.items())[:40]:
+        recs.sort(key=lambda r: r.rank)
+        assert len(recs) == min(5, len(users)) and len({r.user_id for r in recs}) == len(recs)
+        all_scores = sorted((float(factors[("user", u)] @ factors[("item", item)]) for u in users), reverse=True)
+        for r, want in zip(recs, all_scores):
+            assert math.isclose(r.score, want, rel_tol=1e-6, abs_tol=1e-6)
