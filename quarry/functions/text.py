@@ -42,16 +42,16 @@ def _build_accent_fold() -> tuple[str, str]:
     'ss' separately because it is the one fold that changes length.
     """
     src, dst = [], []
-    for block in ((0x00C0, 0x0250), (0x1E00, 0x1F00)):
-        for cp in range(*block):
-            ch = chr(cp)
-            name = unicodedata.name(ch, "")
-            for prefix, to_case in (("LATIN SMALL LETTER ", str.lower), ("LATIN CAPITAL LETTER ", str.upper)):
-                if name.startswith(prefix) and " WITH " in name:
-                    base = name[len(prefix):].split(" WITH ")[0]
-                    if len(base) == 1 and base.isascii() and base.isalpha():
-                        src.append(ch)
-                        dst.append(to_case(base))
+    for cp in range(0x00C0, 0x10000):
+        ch = chr(cp)
+        name = unicodedata.name(ch, "")
+        for prefix, to_case in (("LATIN SMALL LETTER ", str.lower), ("LATIN CAPITAL LETTER ", str.upper)):
+            if name.startswith(prefix) and " WITH " in name:
+                base, marks = name[len(prefix):].split(" WITH ", 1)
+                # one base letter plus marks only; digraphs such as D WITH SMALL LETTER Z stay
+                if len(base) == 1 and base.isascii() and base.isalpha() and "LETTER" not in marks:
+                    src.append(ch)
+                    dst.append(to_case(base))
     return "".join(src), "".join(dst)
 
 

@@ -243,3 +243,8 @@ def test_exact_quantiles_property(spark, values, parts):
         return
     r = got[0]
     assert (r.q1, r.median, r.q3, r.top) == tuple(brute_quantile(present, p) for p in (0.25, 0.5, 0.75, 1.0))
+
+
+def test_fold_keeps_digraphs_and_folds_hooks(spark):
+    df = spark.createDataFrame([("ǅ ǆ ɓ ư Ệ",)], "t string")
+    assert df.select(fold_accents_expr(F.col("t"))).collect()[0][0] == "ǅ ǆ b u E"
