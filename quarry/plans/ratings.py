@@ -41,7 +41,7 @@ FROM ratings
 
 
 def _fitted(spark: SparkSession, data_dir: str, rank: int, iterations: int, train_share: float):
-    key = (id(spark), data_dir, rank, iterations, train_share)
+    key = (spark.sparkContext.applicationId, data_dir, rank, iterations, train_share)
     split = rating_split(spark, data_dir, train_share)
     if key not in _MODELS:
         train = split.where(F.col("split") == "train").persist()
