@@ -15,17 +15,21 @@ from quarry.session import checkpoint_root
 
 def fit_recommender(ratings: DataFrame, rank: int = 10, iterations: int = 50, reg: float = 0.01,
                     user: str = "user_id", item: str = "item_id", rating: str = "rating",
-                    seed: int = 1) -> ALSModel:
+                    seed: int = 1, blocks: int | None = None) -> ALSModel:
     """Alternating least squares on (user, item, rating) rows; ids must fit in 32 bits.
 
-    ALS checkpoints its factor RDDs every 10 iterations into the session's checkpoint folder,
-    which keeps the lineage of 50 iterations short and lets a lost executor be recovered
-    from the last checkpoint instead of from the first iteration.
+    The user and item factors are split into ``blocks`` blocks each (default: the cluster's
+    default parallelism, so every core works on each half-iteration; a fixed small count
+    would leave a large cluster idle). ALS checkpoints its factor RDDs every 10 iterations
+    into the session's checkpoint folder, which keeps the lineage of 50 iterations short and
+    lets a lost executor be recovered from the last checkpoint.
     """
-    checkpoint_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    n_blocks = blocks or max(1, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, userCol=user, itemCol=item, ratingCol=rating,
               coldStartStrategy="drop", nonnegative=False, implicitPrefs=False, seed=seed,
-              checkpointInterval=10)
+              checkpointInterval=10, numUserBlocks=n_blocks, numItemBlocks=n_blocks)
     return als.fit(ratings.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item),
                                   F.col(rating).cast("float").alias(rating)))
 
