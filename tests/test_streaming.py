@@ -72,3 +72,17 @@ def test_generated_tables_are_reproducible(spark):
     lines = files.random_number_lines(spark, 50, per_line=10, lo=0, hi=10).collect()
     values = [int(v) for r in lines for v in r.value.split(" ")]
     assert len(values) == 500 and min(values) >= 0 and max(values) <= 10
+
+
+def test_live_and_parquet_sinks(spark, tmp_path):
+    from quarry.streaming.sinks import sink_live, sink_parquet
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "a.txt").write_text("x y\ny\n", encoding="utf-8")
+    lines = sources.stream_text(spark, str(src))
+    counts = lines.select(F.explode(F.split("value", " ")).alias("w")).groupBy("w").count()
+    run_until_done(sink_live(counts, "complete", str(tmp_path / "c1"), fmt="console", trigger="available-now"))
+    run_until_done(sink_parquet(lines, str(tmp_path / "out"), str(tmp_path / "c2"), trigger="available-now"))
+    # a second start over the same checkpoint adds nothing
+    run_until_done(sink_parquet(lines, str(tmp_path / "out"), str(tmp_path / "c2"), trigger="available-now"))
+    assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["x y", "y"]
