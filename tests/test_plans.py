@@ -57,3 +57,21 @@ def test_hot_keys_are_combined_before_the_shuffle(spark, sf_small, query, partia
     text = plan(query(spark, sf_small))
     assert partial in text
     assert text.index("Exchange hashpartitioning") < text.rindex(partial)
+
+
+def test_staff_joins_share_one_partitioning(spark, sf_small):
+    from quarry.plans import staff
+    from quarry.sources.tables import read_table
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = staff.consolidate_staff(read_table(spark, sf_small, "staff"), read_table(spark, sf_small, "salaries"),
+                                     read_table(spark, sf_small, "job_titles"))
+        text = plan(df)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    # both joins are on the employee id: three inputs shuffled once each, the join output not again
+    assert text.count("SortMergeJoin") == 2 and text.count("Exchange hashpartitioning") == 3
