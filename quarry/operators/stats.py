@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quarry.functions.stats import safe_corr
 from quarry.operators.cleaning import is_floating
@@ -253,9 +252,6 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return table_profile(df, with_missing=True)
 
 
-def type_name(dtype: T.DataType) -> str:
-    return dtype.simpleString()
-
 
 def covariance_stats(df: DataFrame, a: str, b: str) -> DataFrame:
     """Complete pairs of (a, b) with the sample variances, sample covariance and Pearson

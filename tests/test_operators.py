@@ -248,3 +248,34 @@ def test_exact_quantiles_property(spark, values, parts):
 def test_fold_keeps_digraphs_and_folds_hooks(spark):
     df = spark.createDataFrame([("ǅ ǆ ɓ ư Ệ",)], "t string")
     assert df.select(fold_accents_expr(F.col("t"))).collect()[0][0] == "ǅ ǆ b u E"
+
+
+def test_ordering_helpers(spark):
+    df = spark.createDataFrame([("b", 2.0), ("a", 5.0), (None, 1.0), ("c", None), ("d", 5.0)], "k string, v double")
+    assert [r.k for r in rel.sort_by_key(df, ["k"]).collect()] == [None, "a", "b", "c", "d"]
+    assert [r.k for r in rel.head(df, 2, [F.col("v").desc_nulls_last(), F.col("k")]).collect()] == ["a", "d"]
+    top = rel.top_rows(df, F.col("v"), 3, [F.col("k").asc()]).collect()
+    assert [(r["rank"], r.k) for r in top] == [(1, "a"), (2, "d"), (3, "b")]
+    low = rel.bottom_groups(df, ["k"], F.sum("v"), k=2, name="total").collect()
+    assert [(r["rank"], r.k) for r in low] == [(1, None), (2, "b")]
+
+
+def test_composite_key_join(spark):
+    actual = spark.createDataFrame([(1, 10, 4.0), (1, 11, 3.0), (2, 10, 5.0), (1, 10, 4.0)],
+                                   "user_id int, item_id int, rating double")
+    predicted = spark.createDataFrame([(1, 10, 3.5), (2, 10, 4.5), (3, 10, 1.0)], "user_id int, item_id int, p double")
+    joined = rel.join_on_keys(actual, predicted, ["user_id", "item_id"])
+    assert sorted(tuple(r) for r in joined.collect()) == [(1, 10, 4.0, 3.5), (1, 10, 4.0, 3.5), (2, 10, 5.0, 4.5)]
+
+
+def test_label_index_and_hash_split(spark):
+    from quarry.models.features import index_label, split_by_hash
+    df = spark.createDataFrame([("b",), ("a",), ("b",), ("c",), ("a",), (None,)], "label string")
+    idx = {r.label: r.label_index for r in index_label(df, "label").collect()}
+    assert idx == {"a": 0.0, "b": 1.0, "c": 2.0}
+    ids = spark.range(0, 2000).withColumn("k", F.col("id") % 500)
+    split = split_by_hash(ids, F.col("k"), 0.7)
+    sides = split.groupBy("k").agg(F.countDistinct("split").alias("n")).where("n > 1").count()
+    assert sides == 0
+    share = split.where("split = 'train'").count() / 2000
+    assert 0.6 < share < 0.8
