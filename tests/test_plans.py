@@ -75,3 +75,12 @@ def test_staff_joins_share_one_partitioning(spark, sf_small):
             spark.conf.set(k, v)
     # both joins are on the employee id: three inputs shuffled once each, the join output not again
     assert text.count("SortMergeJoin") == 2 and text.count("Exchange hashpartitioning") == 3
+
+
+@pytest.mark.parametrize("query", [stocks.most_volatile_tickers, logs.top_hosts_by_bytes,
+                                   passengers.largest_families, patients.stroke_top_ages])
+def test_top_k_is_a_per_task_top_k(spark, sf_small, query):
+    df = query(spark, sf_small)
+    df.collect()
+    text = plan(df)
+    assert "TakeOrderedAndProject" in text and "Exchange rangepartitioning" not in text
