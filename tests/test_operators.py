@@ -279,3 +279,25 @@ def test_label_index_and_hash_split(spark):
     assert sides == 0
     share = split.where("split = 'train'").count() / 2000
     assert 0.6 < share < 0.8
+
+
+def test_cycling_crosstab_counts(spark):
+    names, colours = ["a", "b", "c"], ["r", "g", "b", "y", "k"]
+    df = spark.createDataFrame([(names[i % 3], colours[i % 5]) for i in range(100)], "name string, colour string")
+    cells = sorted(r.rows for r in stats.crosstab(df, "name", "colour").collect())
+    assert cells == [6] * 5 + [7] * 10
+
+
+def test_uniform_columns_statistics(spark):
+    from quarry.sources.files import random_table
+    df = random_table(spark, 200_000, seeds=(10, 27))
+    r = stats.covariance_stats(df, "uniform_10", "uniform_27").collect()[0]
+    assert abs(r.var_uniform_10 - 1 / 12) < 0.002 and abs(r.cov_uniform_10_uniform_27) < 0.002
+    assert abs(df.agg(F.avg("uniform_10")).collect()[0][0] - 0.5) < 0.005
+    assert math.isclose(stats.correlation(df, "uniform_10", "uniform_10").collect()[0].corr, 1.0)
+
+
+def test_scaled_series_correlates_perfectly(spark):
+    df = spark.createDataFrame([(i, float(v), float(v) * 0.25) for i, v in enumerate([3, 1, 4, 1, 5, 9, 2, 6, 5, 3])],
+                               "k int, x double, y double")
+    assert math.isclose(stats.correlation(df, "x", "y").collect()[0].corr, 1.0)
