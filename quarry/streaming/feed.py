@@ -43,9 +43,17 @@ def rank_words(counts: DataFrame) -> DataFrame:
         F.col("rank").cast("bigint"), "word", "count")
 
 
-def windowed_word_counts(messages: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
-    """Counts per word in sliding windows of arrival time; nothing is dropped for lateness."""
-    return (words(messages).groupBy(F.window("received_at", size, slide).alias("w"), "word")
+def windowed_word_counts(messages: DataFrame, size: str = "10 minutes", slide: str = "5 minutes",
+                         lateness: str | None = None) -> DataFrame:
+    """Counts per word in sliding windows of arrival time.
+
+    By default nothing is dropped for lateness and every window stays in state; ``lateness``
+    declares a watermark on the arrival time so old windows are evicted.
+    """
+    timed = words(messages)
+    if lateness:
+        timed = timed.withWatermark("received_at", lateness)
+    return (timed.groupBy(F.window("received_at", size, slide).alias("w"), "word")
             .agg(F.count(F.lit(1)).alias("count"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
 

@@ -93,10 +93,18 @@ def landed_distinct_requests(landed: DataFrame) -> DataFrame:
     return stream_distinct(landed, ["request"])
 
 
-def reply_window_counts(logs: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
-    """Lines per reply code in sliding event-time windows; late rows are kept (no watermark)."""
+def reply_window_counts(logs: DataFrame, size: str = "10 minutes", slide: str = "5 minutes",
+                        lateness: str | None = None) -> DataFrame:
+    """Lines per reply code in sliding event-time windows.
+
+    By default late rows are kept whatever their delay, so every window stays in the state
+    store. Giving ``lateness`` (for example '6 hours') declares a watermark: windows older
+    than that are finalised and evicted, and rows arriving later than it are dropped.
+    """
     timed = logs.select(parse_event_time(F.col("timestamp")).alias("event_time"), "http_reply") \
         .where(F.col("event_time").isNotNull())
+    if lateness:
+        timed = with_watermark(timed, "event_time", lateness)
     return (timed.groupBy(F.window("event_time", size, slide).alias("w"), "http_reply")
             .agg(F.count(F.lit(1)).alias("lines"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),

@@ -86,3 +86,15 @@ def test_live_and_parquet_sinks(spark, tmp_path):
     # a second start over the same checkpoint adds nothing
     run_until_done(sink_parquet(lines, str(tmp_path / "out"), str(tmp_path / "c2"), trigger="available-now"))
     assert sorted(r.value for r in spark.read.parquet(str(tmp_path / "out")).collect()) == ["x y", "y"]
+
+
+def test_windowed_counts_with_lateness_bound(spark, tmp_path):
+    rows = pd.DataFrame({"msg_id": [1, 2], "received_at": pd.to_datetime(["2024-03-01 00:01", "2024-03-01 00:02"], utc=True),
+                         "payload": ['{"text": "a"}', '{"text": "a b"}']})
+    folder = tmp_path / "feed"
+    files.from_rows(spark, rows, "msg_id bigint, received_at timestamp, payload string").write.parquet(str(folder))
+    counts = feed_jobs.windowed_word_counts(feed_jobs.feed_stream(spark, str(folder)), lateness="1 hour")
+    out, ckpt = str(tmp_path / "o"), str(tmp_path / "c")
+    run_until_done(sink_batches(counts, out, ckpt, "complete", trigger="available-now"))
+    got = {(r.word, r["count"]) for r in final_state(spark, out, "complete").collect()}
+    assert got == {("a", 2), ("b", 1)}
