@@ -1,4 +1,4 @@
-"""quarry: course-style analytics re-expressed as Spark DataFrame jobs.
+"""quarry: table, text, log, feed and model analytics as Spark DataFrame jobs.
 
 The package is a set of plain functions from DataFrames to DataFrames, grouped by kind:
 

@@ -18,7 +18,7 @@ from quarry.functions.text import fold_accents_expr, letter_runs
 
 PAYLOAD_SCHEMA = "text string, _corrupt string"
 
-# Polarity thresholds of the labels, and the labels themselves (as the original job names them).
+# Polarity thresholds of the labels, and the label values (Portuguese, as the feed's consumers expect).
 POSITIVE_ABOVE = 0.1
 NEGATIVE_BELOW = -0.1
 LABEL_POSITIVE, LABEL_NEGATIVE, LABEL_NEUTRAL = "positivo", "negativo", "neutro"

@@ -97,7 +97,7 @@ MEAN_FARE_BY_CLASS_SQL = "SELECT pclass, count(*) AS passengers, avg(fare) AS me
 
 
 def passenger_exploration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The passenger lesson end to end, one row per step with its result as JSON text:
+    """The passenger exploration end to end, one row per step with its result as JSON text:
     profile with quartiles, survival by sex, ports, the cleaned manifest's size, the largest
     families, the age-fare correlation and the mean fare per class."""
     p = load_passengers(spark, data_dir)

@@ -1,7 +1,7 @@
 """Mall customers: profile, distributions, correlations and five spending segments.
 
 Input is the ``shoppers`` table (customer_id, genre, age, annual_income_k, spending_score).
-Charts of the original analysis become the numbers behind them: box-plot figures,
+Charts are replaced by the numbers behind them: box-plot figures,
 equal-width histograms and per-genre distributions.
 """
 

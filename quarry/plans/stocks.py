@@ -252,8 +252,7 @@ FROM p
 def quote_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Variance, covariance and correlation of the open and close prices over complete pairs.
 
-    The statistics lesson of the original course, run over the quotes instead of generated
-    uniform columns.
+    The classic describe / covariance / correlation profile of two price columns.
     """
     return covariance_stats(load_quotes(spark, data_dir), "open", "close")
 

@@ -68,7 +68,7 @@ def landed_stream(spark: SparkSession, landing: str, files_per_trigger: int | No
 
 
 def ok_reply_count(logs: DataFrame) -> DataFrame:
-    """Running count of HTTP 200 lines, stated in SQL over a view as the original job did."""
+    """Running count of HTTP 200 lines, stated in SQL over a temporary view of the stream."""
     logs.createOrReplaceTempView("__access_log_stream")
     return logs.sparkSession.sql(
         "SELECT count_if(http_reply = 200) AS ok_lines FROM __access_log_stream")
