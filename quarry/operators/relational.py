@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import reliable_checkpoint
+
 ColumnLike = str | Column
 
 
@@ -181,12 +183,13 @@ def distinct_by_length(df: DataFrame, col: str, lengths: Sequence[int],
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
     """Number every row 1..n in ``order`` without moving the table into one task.
 
-    The frame is range-partitioned on the order (a distributed sort); each partition's row
-    count gives the offset of the next partition (a table of one row per partition), and a
+    The frame is range-partitioned on the order (a distributed sort) and checkpointed, so
+    both reads below see the same partitions; each partition's row count gives the offset of
+    the next partition (a table of one row per partition), and a
     row number inside each partition plus its offset is the global position. Ties beyond
     ``order`` must be broken by the caller for a deterministic numbering.
     """
-    ordered = df.repartitionByRange(*order).withColumn("__part", F.spark_partition_id())
+    ordered = reliable_checkpoint(df.repartitionByRange(*order)).withColumn("__part", F.spark_partition_id())
     within = Window.partitionBy("__part").orderBy(*order)
     numbered = ordered.withColumn("__pos", F.row_number().over(within))
     sizes = ordered.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))

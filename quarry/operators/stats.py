@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_corr
 from quarry.operators.cleaning import is_floating
+from quarry.session import reliable_checkpoint
 
 
 def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
@@ -53,7 +54,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: dict[str, float],
 
     Distributed selection, with no task holding a whole column:
       1. count each distinct value (a partial-aggregated shuffle);
-      2. range-sort those counts, so each sort partition holds a contiguous value range;
+      2. range-partition those counts, so each partition holds a contiguous value range, and
+         checkpoint them so every later read sees the same partitions;
       3. sum counts per sort partition (a table of partitions x groups), and take the
          running total of the preceding partitions as each partition's offset;
       4. a running sum inside each sort partition plus its offset is each value's global
@@ -63,8 +65,8 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: dict[str, float],
     group = [*keys, "column_name"]
     long = long_values(df, cols, keys).where(F.col("value").isNotNull())
     counts = long.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("cnt"))
-    ordered = (counts.repartitionByRange(*[F.col(g) for g in group], F.col("value"))
-               .withColumn("__part", F.spark_partition_id()))
+    ranged = reliable_checkpoint(counts.repartitionByRange(*[F.col(g) for g in group], F.col("value")))
+    ordered = ranged.withColumn("__part", F.spark_partition_id())
     in_part = Window.partitionBy("__part", *group).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     cumulated = ordered.withColumn("__cum", F.sum("cnt").over(in_part))
     part_totals = ordered.groupBy(*group, "__part").agg(F.sum("cnt").alias("__ptotal"))
@@ -72,7 +74,7 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: dict[str, float],
     offsets = (part_totals
                .withColumn("__offset", F.coalesce(F.sum("__ptotal").over(before), F.lit(0)))
                .withColumn("__n", F.sum("__ptotal").over(Window.partitionBy(*group))))
-    # both branches read the one range exchange (Spark reuses it), so __part agrees
+    # both branches read the same checkpointed partitions, so __part agrees
     ranked = (_null_safe_join(cumulated, offsets.drop("__ptotal"), [*group, "__part"], "inner")
               .withColumn("__cum", F.col("__cum") + F.col("__offset")))
     picks = []

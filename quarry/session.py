@@ -66,3 +66,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    Used where later steps read the same partitions more than once and must see identical
+    partition contents (for example partition-relative positions): the checkpointed files
+    fix them, also when an executor is lost and tasks are retried.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
