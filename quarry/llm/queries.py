@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, credentials, decontaminate, exact, language, neardup, quality, toxicity, urls
+from quarry.llm import bpe, credentials, decontaminate, exact, language, neardup, quality, toxicity, urls, warc
 from quarry.llm.frames import add_columns, fold
 from quarry.sources.tables import read_table
 
@@ -80,3 +80,8 @@ def mark_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = neardup.group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
                          F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as written to and read back from web archives."""
+    return warc.archive_pages(read_table(spark, data_dir, "pages"))
