@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from quarry.llm import bpe, decontaminate, exact, neardup, quality
 from quarry.llm.frames import add_columns, stored
-from quarry.llm.queries import VOCABULARY, labelled_texts
+from quarry.llm.queries import VOCABULARY, training_labels
 from quarry.sources.tables import read_table
 
 GOOD_ENOUGH = 0.3
@@ -23,7 +23,7 @@ GOOD_ENOUGH = 0.3
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality classifier, fitted on the labelled ones, rejects."""
-    model = quality.train_quality_model(labelled_texts(spark, data_dir, docs, "quality"))
+    model = quality.train_quality_model(docs, training_labels(spark, data_dir))
     scored = add_columns(docs, "text", StructType().add("quality_score", "double"), quality.quality_scorer(model))
     return scored.where(F.col("quality_score") >= GOOD_ENOUGH).select(docs.columns)
 

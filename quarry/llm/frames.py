@@ -83,3 +83,13 @@ def balanced_sample(rows: DataFrame, key: str, label: str, per_class: int) -> Da
         share = F.when(F.col(label) == value, F.lit(per_class / count)).otherwise(share)
     draw = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
     return labelled.where(draw < share).limit(2 * per_class * len(sizes))
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int) -> DataFrame:
+    """Texts and labels of about ``per_class`` labelled documents of each class.
+
+    The labels are sampled first. The drawn keys have the fixed bound of ``balanced_sample``, so
+    they are sent to all tasks, and the texts stay where they are read.
+    """
+    drawn = balanced_sample(labels.select(key, label), key, label, per_class)
+    return docs.select(key, text).join(F.broadcast(drawn), key).select(text, label)

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructType
 
-from quarry.llm.frames import add_columns, balanced_sample
+from quarry.llm.frames import add_columns, labelled_sample
 
 UPPER, DIGIT, SPACE, STOP, SYMBOL = range(1, 6)
 KINDS = np.zeros(256, np.int64)
@@ -89,18 +89,17 @@ class QualityModel:
         return (1 / (1 + np.exp(-np.clip(self.slope * odds, -30, 30)))).tolist()
 
 
-def train_quality_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
+def train_quality_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
                         per_class: int = 4000) -> QualityModel:
-    """Fit on the statistics of about ``per_class`` labelled texts of each class (1 good, 0 bad).
+    """Fit on the statistics of about ``per_class`` texts of each class (1 good, 0 bad) in ``labels``.
 
     Rows without a label are left out; a NULL text is an empty one. The slope of the log odds is
     the one with the least log loss on the sample, so that scores read as probabilities. With
     only one class, every text gets that class's probability; with none, 0.5.
     """
-    rows = labelled.select(key, text, label)
-    sizes = {r[0]: r[1] for r in rows.groupBy(label).count().collect() if r[0] is not None}
+    sizes = {r[0]: r[1] for r in labels.groupBy(label).count().collect() if r[0] is not None}
     total = sum(sizes.get(c, 0) for c in (0, 1))
-    sample = balanced_sample(rows, key, label, per_class)
+    sample = labelled_sample(docs, labels, key, text, label, per_class)
     fields = StructType().add("statistics", ArrayType(DoubleType()))
     found = add_columns(sample, text, fields, lambda: lambda texts: [[text_statistics(t).tolist() for t in texts]],
                         [label]).collect()

@@ -36,16 +36,15 @@ def tokenize(spark: SparkSession, data_dir: str, vocabulary: str | None = None)
     return add_columns(docs, "text", bpe.DIGEST_FIELDS, lambda: load().digester(), ["doc_id"])
 
 
-def labelled_texts(spark: SparkSession, data_dir: str, docs: DataFrame, label: str) -> DataFrame:
-    """Texts of the labelled documents outside the held-out fifth, with their label."""
-    labels = read_table(spark, data_dir, "labels").select("doc_id", label)
-    return docs.select("doc_id", "text").join(labels.where(fold("doc_id", 5) != 0), "doc_id")
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of all documents but the held-out fifth."""
+    return read_table(spark, data_dir, "labels").where(fold("doc_id", 5) != 0)
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
-    model = quality.train_quality_model(labelled_texts(spark, data_dir, docs, "quality"))
+    model = quality.train_quality_model(docs, training_labels(spark, data_dir))
     scored = add_columns(docs, "text", quality.QUALITY_FIELDS, quality.quality_scorer(model), ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
@@ -53,7 +52,7 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from four fifths of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", fold("doc_id", 5) == 0)
-    model = toxicity.train_toxicity_model(labelled_texts(spark, data_dir, docs, "toxic"))
+    model = toxicity.train_toxicity_model(docs, training_labels(spark, data_dir))
     scored = add_columns(docs, "text", toxicity.TOXICITY_FIELDS, model.scorer, ["doc_id", "held_out"])
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
