@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, DoubleType, StructType
 
-from quarry.llm.frames import add_columns, balanced_sample
+from quarry.llm.frames import add_columns, labelled_sample
 
 BUCKETS = 1 << 18
 SIZES = (3, 4, 5)
@@ -74,9 +74,9 @@ class ToxicityModel:
         return score
 
 
-def train_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                         per_class: int = 2500, steps: int = 120) -> ToxicityModel:
-    """Fit on about ``per_class`` labelled texts of each class (1 toxic, 0 not).
+def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                         label: str = "toxic", per_class: int = 2500, steps: int = 120) -> ToxicityModel:
+    """Fit on about ``per_class`` texts of each class (1 toxic, 0 not) in ``labels``.
 
     Rows without a label are left out, repeated texts count once, and a NULL text is an empty
     one. With only one class the model answers that class with certainty 0.99; without labels
@@ -86,7 +86,7 @@ def train_toxicity_model(labelled: DataFrame, key: str = "doc_id", text: str = "
     def grams(texts: list[str | None]) -> list[list[bytes]]:
         return [[np.unique(word_grams(list(distinct_words(t)))[0]).astype(np.int32).tobytes() for t in texts]]
 
-    sample = balanced_sample(labelled.select(key, text, label), key, label, per_class)
+    sample = labelled_sample(docs, labels, key, text, label, per_class)
     found = add_columns(sample, text, StructType().add("grams", BinaryType()), lambda: grams, [label]).collect()
     found = sorted({(r[0], bytes(r[1])) for r in found})
     y = np.array([r[0] for r in found], float)
