@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.frames import stored
+from quarry.llm.frames import one_of_each, row_place, rows_without, stored
 
 
 RUN = "digest binary, length long, best long, ties long, copies long"
@@ -104,10 +104,10 @@ def drop_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     names = docs.columns
     flat = docs.toDF(*[f"c{i}" for i in range(len(names))])
     id_column, text_column = f"c{names.index(key)}", f"c{names.index(text)}"
+    flat = flat.withColumn("place", row_place(id_column, text_column))
     groups = duplicate_groups(flat, id_column, text_column)
-    joined = flat.withColumn("digest", F.unhex(text_digest(text_column))).join(groups, "digest", "left")
-    kept = joined.where(F.col("copies").isNull() | (F.coalesce(F.col(id_column), F.lit(ABSENT)) == F.col("best")))
-    if not groups.where("ties > 1").isEmpty():
-        single = F.coalesce("ties", F.lit(1)) == 1
-        kept = kept.where(single).unionByName(kept.where(~single).dropDuplicates(["digest"]))
-    return kept.select(*[f"c{i}" for i in range(len(names))]).toDF(*names)
+    rows = flat.select("place", F.coalesce(F.col(id_column).cast("long"), F.lit(ABSENT)).alias("id"), F.unhex(text_digest(text_column)).alias("digest"))
+    found = stored(rows.join(groups, "digest").select("place", (F.col("id") == F.col("best")).alias("stays"), "ties"))
+    kept = rows_without(flat, "place", found.where("NOT stays").select("place"))
+    kept = one_of_each(kept, "place", found.where("stays AND ties > 1").select("place").distinct())
+    return kept.drop("place").toDF(*names)

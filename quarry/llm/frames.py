@@ -26,6 +26,48 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+FILTER_BITS = 24
+
+
+def row_place(key: str, text: str) -> Column:
+    """Digest of a row's key and text, by which it is found again; repeated rows share it."""
+    return F.md5(F.concat(F.coalesce(F.col(key).cast("string"), F.lit("")), F.lit("\n"), F.coalesce(F.col(text), F.lit(""))))
+
+
+def _marked(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Add ``maybe``: false where ``column`` is surely not among ``keys``.
+
+    The keys set bits in a table of fixed size, which is joined by broadcast. Wide rows that it
+    dismisses need no shuffle.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(1 << FILTER_BITS))
+    word, mask = F.shiftright(bit, 6), F.expr("shiftleft(1L, cast(bit & 63 AS int))")
+    table = keys.select(bit.alias("bit")).select(F.shiftright("bit", 6).alias("word"), mask.alias("mask"))
+    table = table.groupBy("word").agg(F.bit_or("mask").alias("mask"))
+    marked = df.withColumn("bit", bit).withColumn("word", word).join(F.broadcast(table), "word", "left")
+    maybe = F.coalesce(F.expr("(mask & shiftleft(1L, cast(bit & 63 AS int))) <> 0"), F.lit(False))
+    return marked.withColumn("maybe", maybe).drop("bit", "word", "mask")
+
+
+def rows_with(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is among ``keys`` (one column of that name)."""
+    return _marked(df, column, keys).where("maybe").drop("maybe").join(keys, column, "left_semi").select(df.columns)
+
+
+def rows_without(df: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is not among ``keys`` (one column of that name)."""
+    marked = _marked(df, column, keys)
+    unsure = marked.where("maybe").join(keys, column, "left_anti")
+    return marked.where("NOT maybe").select(df.columns).union(unsure.select(df.columns))
+
+
+def one_of_each(df: DataFrame, column: str, repeated: DataFrame) -> DataFrame:
+    """Drop all but one of the rows that share a value of ``column``, given the repeated values."""
+    if repeated.isEmpty():
+        return df
+    return rows_without(df, column, repeated).union(rows_with(df, column, repeated).dropDuplicates([column]))
+
+
 def fold(key: str, folds: int) -> Column:
     """Fold number of a row: crc32 of the key as text, modulo ``folds`` (a NULL key counts as '')."""
     return F.crc32(F.coalesce(F.col(key).cast("string"), F.lit(""))) % folds

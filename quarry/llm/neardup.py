@@ -26,13 +26,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructType
 
-from quarry.llm.frames import add_columns, stored
+from quarry.llm.frames import add_columns, one_of_each, row_place, rows_with, rows_without, stored
 from quarry.llm.links import components, contracted
 from quarry.llm.words import WordHashes, shingles
 
 SKETCH = 32
 INDEXED = 12
-LONG_LIST = 64
+LONG_LIST = 16
 MARGIN = 0.35
 
 SKETCH_FIELDS = (StructType().add("size", LongType()).add("node", BinaryType()).add("sketch", ArrayType(LongType())))
@@ -128,7 +128,8 @@ def _divide_long_lists(lists: DataFrame, sets: DataFrame, threshold: int) -> tup
     With c of a node's n shingles common, a partner that shares only common ones has at most
     c * (100 + threshold) / threshold - n shingles. Core nodes allow a partner of their own size;
     any other node needs a smaller core node, and stays in a list only if there is one. Returns all
-    lists (code, node), and the core lists with the share of common shingles as ``weight``.
+    lists (code, node, size, partner) and the core lists with the share of common shingles as
+    ``weight``. Sizes and the largest possible partner are only given, and only hold, in core lists.
     """
     long_lists = lists.where(F.col("length") > LONG_LIST).select("code", "node")
     entries = sets.join(long_lists.select("node").distinct(), "node", "left_semi").select("node", F.explode("codes").alias("code"))
@@ -140,10 +141,10 @@ def _divide_long_lists(lists: DataFrame, sets: DataFrame, threshold: int) -> tup
     partner = F.floor(F.col("common") * (100 + threshold) / threshold) - F.col("size")
     placed = stored(long_lists.join(common.withColumn("partner", partner), "node"))
     least = stored(placed.where("partner >= size").groupBy("code").agg(F.min("size").alias("least")))
-    core = placed.join(least, "code").where("partner >= least").select("code", "node", (F.col("common") / F.col("size")).alias("weight"))
-    core = stored(core)
-    short = lists.where(F.col("length") <= LONG_LIST).select("code", "node")
-    return stored(short.union(rare).union(core.select("code", "node"))), core
+    core = placed.join(least, "code").where("partner >= least")
+    core = stored(core.select("code", "node", "size", "partner", (F.col("common") / F.col("size")).alias("weight")))
+    short = lists.where(F.col("length") <= LONG_LIST).select("code", "node").union(rare)
+    return stored(core.drop("weight").unionByName(short, allowMissingColumns=True)), core
 
 
 def _connect(lists: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
@@ -162,12 +163,15 @@ def _connect(lists: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: int
         if open_lists.isEmpty():
             return components(edges)
         outside = open_lists.where("root <> main")
-        chosen = outside.where(F.col("outside") <= at_once).select("code", F.col("node").alias("a"), F.col("root").alias("own"))
+        entry = F.struct("node", "root", "size", "partner")
+        chosen = outside.where(F.col("outside") <= at_once).select("code", entry.alias("p"))
         some = (outside.where(F.col("outside") > at_once).groupBy("code", F.pmod(F.xxhash64("node"), F.lit(at_once)))
-                .agg(F.min(F.struct("node", "root")).alias("p")).select("code", "p.node", "p.root"))
-        pairs = open_lists.join(stored(chosen.union(some)), "code").where("root <> own").select("a", F.col("node").alias("b"))
+                .agg(F.min(entry).alias("p")).select("code", "p"))
+        chosen = stored(chosen.union(some).select("code", F.col("p.node").alias("a"), F.col("p.root").alias("own"), F.col("p.size").alias("m"), F.col("p.partner").alias("most")))
+        pairs = open_lists.join(chosen, "code").where("root <> own AND (size IS NULL OR (size <= most AND m <= partner))")
+        pairs = pairs.select("a", F.col("node").alias("b"))
         edges = contracted(_confirmed(pairs, nodes, sets, threshold).union(edges))
-        lists = open_lists.where(F.col("outside") > at_once).select("code", "node")
+        lists = open_lists.where(F.col("outside") > at_once).select("code", "node", "size", "partner")
         at_once *= 16
 
 
@@ -175,20 +179,20 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           threshold: int = 85) -> DataFrame:
     """For every document: size of its shingle set and the smallest id reachable over links.
 
-    Returns ``id``, ``place`` (a hash of id and text that finds the row again), ``size`` and
+    Returns ``id``, ``place`` (a digest of id and text that finds the row again), ``size`` and
     ``component``. Two documents are linked if the Jaccard similarity of their sets of ``words``
     successive words is at least ``threshold`` percent. A text with fewer words is one shingle; one
     without words, or NULL, has an empty set and is linked with nothing. NULL ids are never the
     smallest unless a group has no other.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), F.xxhash64(key, text).alias("place"))
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), row_place(key, text).alias("place"))
     found = stored(add_columns(rows, "text", SKETCH_FIELDS, sketcher(words), ["id", "place"]))
     nodes = found.where("node IS NOT NULL").groupBy("node").agg(
         F.min("id").alias("id"), F.min("place").alias("place"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
     nodes = stored(nodes)
     lists = _lists(nodes)
     wanted = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("place")
-    sets = stored(add_columns(rows.join(wanted, "place", "left_semi"), "text", SET_FIELDS, full_sets(words), []))
+    sets = stored(add_columns(rows_with(rows, "place", wanted), "text", SET_FIELDS, full_sets(words), []))
     roots = _connect(lists, nodes, sets, threshold)
     members = stored(nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
     smallest = stored(members.groupBy("root").agg(F.min("id").alias("component")))
@@ -209,7 +213,7 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     first = groups.groupBy("component").agg(F.min(F.when(F.col("id").eqNullSafe(F.col("component")), F.col("place"))).alias("first"))
     extra = groups.where("size > 0").join(stored(first), "component")
     extra = stored(extra.where("place <> first").select("place"))
-    kept = flat.withColumn("place", F.xxhash64(id_column, text_column)).join(extra, "place", "left_anti")
-    if not groups.groupBy("place").count().where("count > 1").isEmpty():
-        kept = kept.dropDuplicates(["place"])
+    kept = rows_without(flat.withColumn("place", row_place(id_column, text_column)), "place", extra)
+    repeated = groups.where("size > 0").groupBy("place").count().where("count > 1").select("place")
+    kept = one_of_each(kept, "place", stored(repeated))
     return kept.drop("place").toDF(*names)
