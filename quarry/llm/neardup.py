@@ -11,8 +11,9 @@ of nodes that share a retained code are the source of all comparisons:
 * For these documents all shingles are indexed. Two similar ones either share a shingle that is
   rare among them, and meet in its short list, or have only common shingles in common. In the
   second case at least one of the two consists almost wholly of common shingles. These core
-  documents lie close together in a group of copies: comparing the list with its most central one
-  connects nearly all of them, and what stays outside is compared with the rest of the list.
+  documents lie close together in a group of copies.
+* Each list is first compared with its most central node, which connects most true groups. What
+  stays outside the largest component of a list is then compared with the rest of the list.
 """
 
 from __future__ import annotations
@@ -122,14 +123,14 @@ def _lists(nodes: DataFrame) -> DataFrame:
     return stored(kept.select("code", "node", "length"))
 
 
-def _divide_long_lists(lists: DataFrame, sets: DataFrame, threshold: int) -> tuple[DataFrame, DataFrame]:
+def _divide_long_lists(lists: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """Replace long lists by short lists of rare shingles and by lists of core nodes.
 
     With c of a node's n shingles common, a partner that shares only common ones has at most
     c * (100 + threshold) / threshold - n shingles. Core nodes allow a partner of their own size;
     any other node needs a smaller core node, and stays in a list only if there is one. Returns all
-    lists (code, node, size, partner) and the core lists with the share of common shingles as
-    ``weight``. Sizes and the largest possible partner are only given, and only hold, in core lists.
+    lists (code, node); core lists also give the size, the largest possible partner, and the share
+    of common shingles as ``weight``.
     """
     long_lists = lists.where(F.col("length") > LONG_LIST).select("code", "node")
     entries = sets.join(long_lists.select("node").distinct(), "node", "left_semi").select("node", F.explode("codes").alias("code"))
@@ -142,20 +143,20 @@ def _divide_long_lists(lists: DataFrame, sets: DataFrame, threshold: int) -> tup
     placed = stored(long_lists.join(common.withColumn("partner", partner), "node"))
     least = stored(placed.where("partner >= size").groupBy("code").agg(F.min("size").alias("least")))
     core = placed.join(least, "code").where("partner >= least")
-    core = stored(core.select("code", "node", "size", "partner", (F.col("common") / F.col("size")).alias("weight")))
+    core = core.select("code", "node", "size", "partner", (F.col("common") / F.col("size")).alias("weight"))
     short = lists.where(F.col("length") <= LONG_LIST).select("code", "node").union(rare)
-    return stored(core.drop("weight").unionByName(short, allowMissingColumns=True)), core
+    return stored(core.unionByName(short, allowMissingColumns=True))
 
 
 def _connect(lists: DataFrame, nodes: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
     """(node, root) of all nodes with a link, comparing within lists only across components."""
-    lists, core = _divide_long_lists(lists, sets, threshold)
-    centres = stored(core.groupBy("code").agg(F.max_by("node", F.struct("weight", "node")).alias("a")))
-    pairs = core.join(centres, "code").where("a <> node").select("a", F.col("node").alias("b"))
+    lists = _divide_long_lists(lists, sets, threshold)
+    centres = stored(lists.groupBy("code").agg(F.max_by("node", F.struct("weight", "node")).alias("a")))
+    pairs = lists.join(centres, "code").where("a <> node").select("a", F.col("node").alias("b"))
     edges = contracted(_confirmed(pairs, nodes, sets, threshold))
     at_once = LONG_LIST
     while True:
-        placed = stored(lists.join(edges.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left")
+        placed = stored(lists.drop("weight").join(edges.withColumnsRenamed({"a": "node", "b": "root"}), "node", "left")
                         .withColumn("root", F.coalesce("root", "node")))
         parts = placed.groupBy("code", "root").agg(F.count(F.lit(1)).alias("n"))
         parts = parts.groupBy("code").agg(F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outside"))
