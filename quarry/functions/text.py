@@ -66,4 +66,4 @@ def fold_accents_expr(text: Column) -> Column:
     emoji included, pass through unchanged, and folding twice equals folding once.
     """
     folded = F.translate(text, ACCENT_FOLD_FROM, ACCENT_FOLD_TO)
-    return F.replace(F.replace(folded, F.lit("ß"), F.lit("ss")), F.lit("ẞ"), F.lit("SS"))
+    return F.replace(folded, F.lit("ß"), F.lit("ss"))

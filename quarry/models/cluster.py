@@ -17,13 +17,18 @@ def kmeans_segments(df: DataFrame, cols: Sequence[str], k: int = 5, seed: int =
     in the order given).
 
     Lloyd iterations run to a fixed point (tolerance 0), so each centre is the mean of its
-    points and each point is nearest to its own centre.
+    points and each point is nearest to its own centre. A fit that uses up ``max_iter`` has not
+    got there and is repeated with twice as many.
     """
     usable = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in cols)))
     assembled = assemble_features(usable, cols, "__features").persist()
     try:
-        model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol=segment,
-                       maxIter=max_iter, tol=0.0).fit(assembled)
+        while True:
+            model = KMeans(k=k, seed=seed, featuresCol="__features", predictionCol=segment,
+                           maxIter=max_iter, tol=0.0).fit(assembled)
+            if model.summary.numIter < max_iter:
+                break
+            max_iter *= 2
     finally:
         assembled.unpersist()
     return (model.transform(assemble_features(usable, cols, "__features"))

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import fold_accents_expr, letter_runs
 
-PAYLOAD_SCHEMA = "text string, _corrupt string"
-
 # Polarity thresholds of the labels, and the label values (Portuguese, as the feed's consumers expect).
 POSITIVE_ABOVE = 0.1
 NEGATIVE_BELOW = -0.1
@@ -30,18 +28,22 @@ MAX_INLINE_TERMS = 2_000
 
 
 def message_text(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Rows whose payload is a JSON object with a string ``text``, with that text decoded.
+    """Rows whose payload is one JSON object with a string ``text``, with that text decoded.
 
-    Malformed payloads are recognised by the JSON reader's corrupt-record column and
-    skipped; they never fail the job. The payload is parsed once per row: the parse is a
-    generator output (``inline``), so the filter on its fields cannot be pushed below it and
-    re-evaluate the parse once per condition.
+    Everything else is skipped and never fails the job: malformed JSON, texts that are numbers,
+    booleans, lists or objects, and payloads with anything after the object. The parser ignores
+    what follows a value, so the payload is parsed as the first element of a list whose last
+    element is the payload's hash; the hash is only found there if the object ended where the
+    payload did. The parse is a generator output (``inline``), so it runs once per row.
     """
-    parsed = F.from_json(F.col(payload), PAYLOAD_SCHEMA,
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
+    end = F.xxhash64(payload)
+    listed = F.concat(F.lit("["), F.col(payload), F.lit(","), end.cast("string"), F.lit("]"))
     out = messages.select(*[F.col(c) for c in messages.columns if c != "text"],
-                          F.inline(F.array(parsed.alias("p"))))
-    return out.where(F.col("_corrupt").isNull() & F.col("text").isNotNull()).drop("_corrupt")
+                          F.inline(F.array(F.struct(F.try_parse_json(listed).alias("_json"), end.alias("_end")))))
+    whole = F.try_variant_get("_json", "$[1]", "bigint") == F.col("_end")
+    kind = F.schema_of_variant(F.try_variant_get("_json", "$[0].text", "variant"))
+    return (out.where(whole & (kind == "STRING")).withColumn("text", F.try_variant_get("_json", "$[0].text", "string"))
+            .drop("_json", "_end"))
 
 
 def fold_accents(df: DataFrame, col: str = "text", out: str = "folded") -> DataFrame:

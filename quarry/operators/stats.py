@@ -26,6 +26,11 @@ def long_values(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (),
     return (df.select(*keys, F.inline(pairs)))
 
 
+def _every_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per name in ``cols``, also for a table without rows."""
+    return df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+
+
 def _column_order(cols: Sequence[str]) -> Column:
     """Position of column_name in ``cols``, for presenting rows in the caller's order."""
     return F.array_position(F.array(*[F.lit(c) for c in cols]), F.col("column_name"))
@@ -44,7 +49,10 @@ def describe(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> Da
 
     stddev is NULL when n < 2; the rest are NULL when n is 0. Values are doubles.
     """
-    return _describe_groups(df, cols, keys).orderBy(*keys, _column_order(cols))
+    found = _describe_groups(df, cols, keys)
+    if not keys:
+        found = _every_column(df, cols).join(found, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    return found.orderBy(*keys, _column_order(cols))
 
 
 def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: dict[str, float],
@@ -91,7 +99,7 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 def summarize(df: DataFrame, cols: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """``describe`` plus exact quartiles q1, median and q3."""
     group = [*keys, "column_name"]
-    joined = _null_safe_join(_describe_groups(df, cols, keys),
+    joined = _null_safe_join(describe(df, cols, keys),
                              exact_quantiles(df, cols, QUARTILES, keys), group)
     return (joined.select(*keys, "column_name", "n", "mean", "stddev", "min", "q1", "median", "q3", "max")
             .orderBy(*keys, _column_order(cols)))
@@ -129,31 +137,17 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.agg(F.array(*stats).alias("m")).select(F.inline("m"))
 
 
-def crosstab(df: DataFrame, row: str, col: str, max_columns: int = 10000) -> DataFrame:
+def crosstab(df: DataFrame, row: str, col: str) -> DataFrame:
     """Contingency counts for every (row value, col value) pair, NULL a value on both sides,
     absent pairs shown as 0.
 
-    The distinct ``col`` values (categories, at most ``max_columns``, as Spark's own pivot
-    allows) become a literal array; counts are grouped per row value into a map keyed by the
-    column value's position, then expanded over all positions. No cross join is planned.
+    The distinct ``col`` values are one list inside the plan (a scalar subquery over the grouped
+    counts). Every row value contributes a zero for each of them, and zeros and counts are summed.
     """
-    values = [r[0] for r in df.select(col).distinct().orderBy(F.col(col).asc_nulls_first())
-              .limit(max_columns + 1).collect()]
-    if len(values) > max_columns:
-        raise ValueError(f"{col} has more than {max_columns} distinct values")
-    dtype = df.schema[col].dataType
-    domain = F.array(*[F.lit(v).cast(dtype) for v in values])
-    non_null = [v for v in values if v is not None]
-    null_pos = values.index(None) + 1 if None in values else 0
-    position = (F.when(F.col(col).isNull(), F.lit(null_pos))
-                .otherwise(F.array_position(F.array(*[F.lit(v).cast(dtype) for v in non_null]), F.col(col))
-                           + F.lit(1 if null_pos == 1 else 0)))
-    counts = df.groupBy(row, position.alias("__pos")).agg(F.count(F.lit(1)).alias("__n"))
-    per_row = counts.groupBy(row).agg(F.map_from_entries(F.collect_list(F.struct("__pos", "__n"))).alias("__m"))
-    expanded = per_row.select(row, F.posexplode(domain).alias("__i", col), "__m")
-    return expanded.select(
-        row, col,
-        F.coalesce(F.try_element_at(F.col("__m"), (F.col("__i") + 1).cast("long")), F.lit(0)).alias("rows"))
+    counts = df.groupBy(row, col).agg(F.count(F.lit(1)).alias("rows"))
+    domain = df.select(F.struct(F.col(col).alias("v")).alias("c")).distinct().agg(F.collect_list("c")).scalar()
+    zeros = df.select(row).distinct().select(row, F.explode(domain).alias("c")).select(row, F.col("c.v").alias(col), F.lit(0).alias("rows"))
+    return counts.unionByName(zeros).groupBy(row, col).agg(F.sum("rows").alias("rows"))
 
 
 def frequent_items(df: DataFrame, cols: Sequence[str], support: float = 0.4) -> DataFrame:
@@ -211,7 +205,7 @@ def box_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
                         "column_name", "inner")
     outliers = flagged.groupBy("column_name").agg(F.count_if(
         (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).alias("outliers"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    names = _every_column(df, cols)
     return (names.join(fences, "column_name", "left").join(outliers, "column_name", "left")
             .select("column_name", "q1", "median", "q3", "iqr", "lower_fence", "upper_fence",
                     F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
@@ -231,7 +225,7 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
          .otherwise(F.least(F.floor((F.col("value") - F.col("lo")) / F.col("w")) + 1, F.lit(bins)))
          .cast("int").alias("bin"))
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("rows"))
-    grid = bounds.select("column_name", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    grid = _every_column(df, cols).join(bounds, "column_name", "left").select("column_name", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     return (grid.join(counts, ["column_name", "bin"], "left")
             .select("column_name", "bin",
                     (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),

@@ -84,13 +84,14 @@ def test_correlation_guards(spark):
     assert r.pairs == 3 and math.isclose(r.corr, 1.0)
 
 
-def test_frequent_items_exact(spark):
-    rows = [(1, 2, 3) if i % 2 == 0 else (i, 2 * i, i % 4) for i in range(100)]
-    df = spark.createDataFrame(rows, "a int, b int, c int")
-    got = {(r.column_name, r.value): r.rows for r in stats.frequent_items(df, ["a", "b", "c"], 0.4).collect()}
-    assert got == {("a", "1"): 51, ("b", "2"): 51, ("c", "3"): 75}
-    combos = stats.frequent_combinations(df, ["a", "b"], 0.4).collect()
-    assert [(r.a, r.b, r.rows) for r in combos] == [(1, 2, 51)]
+def test_frequent_items_need_more_than_the_share(spark):
+    """Of ten parcels, four go by boat (exactly the share) and five weigh two kilos."""
+    ways = ["boat"] * 4 + ["rail", "rail", "road", "road", "air", None]
+    kilos = [2, 2, 2, 7, None, 2, 2, 9, 4, 5]
+    df = spark.createDataFrame(list(zip(ways, kilos)), "way string, kilos int")
+    got = [(r.column_name, r.value, r.rows) for r in stats.frequent_items(df, ["way", "kilos"], 0.4).collect()]
+    assert got == [("kilos", "2", 5)]
+    assert [(r.way, r.kilos, r.rows) for r in stats.frequent_combinations(df, ["way", "kilos"], 0.25).collect()] == [("boat", 2, 3)]
 
 
 def test_tokenisers(spark):
@@ -220,11 +221,12 @@ def test_parse_pack_and_reduce(spark):
     assert packed.count() == 3
 
 
-def test_union_and_intersection_of_token_lists(spark):
-    a = spark.createDataFrame([(w,) for w in ["um", "um", "dois", "dois", "tres"]], "w string")
-    b = spark.createDataFrame([(w,) for w in ["um", "quatro", "cinco"]], "w string")
-    assert rel.union_all(a, b).count() == 8
-    assert [r.w for r in rel.intersection(a, b).collect()] == ["um"]
+def test_union_keeps_and_intersection_drops_repeats(spark):
+    shelf = spark.createDataFrame([("maps",), (None,), ("atlas",), ("maps",)], "title string")
+    desk = spark.createDataFrame([("maps",), ("maps",), (None,), ("ledger",)], "title string")
+    assert rel.union_all(shelf, desk).where("title = 'maps'").count() == 4
+    assert {r.title for r in rel.intersection(shelf, desk).collect()} == {"maps", None}
+    assert rel.intersection(shelf, desk).count() == 2
 
 
 from hypothesis import given, settings
@@ -281,11 +283,31 @@ def test_label_index_and_hash_split(spark):
     assert 0.6 < share < 0.8
 
 
-def test_cycling_crosstab_counts(spark):
-    names, colours = ["a", "b", "c"], ["r", "g", "b", "y", "k"]
-    df = spark.createDataFrame([(names[i % 3], colours[i % 5]) for i in range(100)], "name string, colour string")
-    cells = sorted(r.rows for r in stats.crosstab(df, "name", "colour").collect())
-    assert cells == [6] * 5 + [7] * 10
+def test_crosstab_with_many_categories(spark):
+    """Each of 12,000 tickets has its own seat; one hall has a single ticket without a seat."""
+    tickets = spark.range(12_000).select(F.lit("north").alias("hall"), F.col("id").alias("seat"))
+    table = stats.crosstab(tickets.union(spark.sql("SELECT 'south', CAST(NULL AS BIGINT)")), "hall", "seat")
+    by_hall = {r.hall: (r.cells, r.tickets) for r in table.groupBy("hall").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("rows").alias("tickets")).collect()}
+    assert by_hall == {"north": (12_001, 12_000), "south": (12_001, 1)}
+    assert stats.crosstab(tickets.limit(0), "hall", "seat").count() == 0
+
+
+def test_statistics_list_every_column_without_values(spark):
+    df = spark.createDataFrame([(None, 1.0)], "a double, b double")
+    assert [(r.column_name, r.n) for r in stats.describe(df.limit(0), ["a", "b"]).collect()] == [("a", 0), ("b", 0)]
+    assert [(r.column_name, r.n, r.median) for r in stats.summarize(df, ["a", "b"]).collect()] == [("a", 0, None), ("b", 1, 1.0)]
+    bins = stats.histogram(df, ["a", "b"], 3).collect()
+    assert [(r.column_name, r.bin, r.rows) for r in bins] == [("a", 1, 0), ("a", 2, 0), ("a", 3, 0), ("b", 1, 1), ("b", 2, 0), ("b", 3, 0)]
+
+
+def test_message_text_accepts_only_string_texts(spark):
+    """Payloads made up for the test; only the first two are whole objects with a string text."""
+    payloads = ['{"text": "ol\\u00e1"}', ' {"id": 1, "text": ""} ', '{"text": 5}', '{"text": true}', '{"text": ["a"]}', '{"text": {"a": 1}}',
+                '{"text": null}', "{'text': 'a'}", '{"text": "a"} xx', '{"text": "a"}{"text": "b"}', '{"text": "a"}, {"text": "b"}',
+                '{"text": "a"}]', '[{"text": "a"}]', '"text"', "", None]
+    df = spark.createDataFrame(list(enumerate(payloads)), "msg_id int, payload string")
+    assert [(r.msg_id, r.text) for r in S.message_text(df).orderBy("msg_id").collect()] == [(0, "olá"), (1, "")]
 
 
 def test_uniform_columns_statistics(spark):

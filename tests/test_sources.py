@@ -51,7 +51,8 @@ def test_text_and_sql_over(spark, tmp_path):
     assert [tuple(r) for r in out.collect()] == [("tres", 4), ("um dois", 7)]
 
 
-def test_literal_rows(spark):
-    df = files.from_rows(spark, [("Ana", 38), ("Ana", 40), ("Rui", 20)], "name string, age bigint")
-    means = {r.name: r.m for r in df.groupBy("name").agg(F.avg("age").alias("m")).collect()}
-    assert means == {"Ana": 39.0, "Rui": 20.0}
+def test_literal_rows_keep_nulls_and_repeats(spark):
+    rows = [("weir-3", None), ("weir-3", None), (None, 12)]
+    df = files.from_rows(spark, rows, "gauge string, level_cm bigint")
+    assert df.dtypes == [("gauge", "string"), ("level_cm", "bigint")]
+    assert sorted(map(tuple, df.collect()), key=str) == sorted(rows, key=str)
