@@ -33,7 +33,7 @@ from quarry.llm.words import WordHashes, shingles
 
 SKETCH = 32
 INDEXED = 12
-LONG_LIST = 16
+LONG_LIST = 64
 MARGIN = 0.35
 
 SKETCH_FIELDS = (StructType().add("size", LongType()).add("node", BinaryType()).add("sketch", ArrayType(LongType())))
