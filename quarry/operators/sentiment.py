@@ -1,16 +1,13 @@
 """Feed-message text: JSON extraction, accent folding, word-by-word translation and
 lexicon-based polarity.
 
-Translation and scoring are array expressions (``transform`` / ``aggregate``) over the
-tokens of each message, so they are stateless and work the same in batch and in a stream.
-The lexicon reaches them as literal maps when it is small enough (its size is checked);
-larger lexicons go through a join of exploded tokens instead (batch only).
+Translation and scoring join the tokens of each message with the lexicon, whatever its size:
+Spark broadcasts a small lexicon and shuffles a large one. A stream applies them to each of its
+micro-batches.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +19,6 @@ NEGATIVE_BELOW = -0.1
 LABEL_POSITIVE, LABEL_NEGATIVE, LABEL_NEUTRAL = "positivo", "negativo", "neutro"
 # A scored word right after a negator counts this many times its polarity.
 NEGATION_FACTOR = -0.5
-# Largest lexicon shipped to tasks inside the query plan. A literal map is searched key by key,
-# so larger lexicons are joined with the exploded tokens instead (a hash join).
-MAX_INLINE_TERMS = 2_000
 
 
 def message_text(messages: DataFrame, payload: str = "payload") -> DataFrame:
@@ -50,118 +44,44 @@ def fold_accents(df: DataFrame, col: str = "text", out: str = "folded") -> DataF
     return df.withColumn(out, fold_accents_expr(F.col(col)))
 
 
-@dataclass
-class LexiconMaps:
-    """The lexicon as three literal expressions: glossary, polarity and negators."""
-
-    glossary: Column
-    polarity: Column
-    negators: Column
-
-
-def _literal_map(pairs: list[tuple], value_type: str) -> Column:
-    if not pairs:
-        return F.create_map().cast(f"map<string,{value_type}>")
-    return F.map_from_arrays(F.array(*[F.lit(k) for k, _ in pairs]),
-                             F.array(*[F.lit(v).cast(value_type) for _, v in pairs]))
-
-
-def lexicon_maps(lexicon: DataFrame, max_terms: int = MAX_INLINE_TERMS) -> LexiconMaps | None:
-    """Literal maps of a lexicon of at most ``max_terms`` rows, or None when it is larger.
-
-    Only the first ``max_terms + 1`` rows are ever fetched, so an oversized lexicon is
-    detected without bringing it to the driver.
-    """
-    rows = (lexicon.select("term", "lang", "gloss", "polarity", "negates")
-            .dropDuplicates(["lang", "term"]).limit(max_terms + 1).collect())
-    if len(rows) > max_terms:
-        return None
-    glossary = sorted((r.term, r.gloss) for r in rows if r.lang == "pt")
-    polarity = sorted((r.term, r.polarity) for r in rows if r.lang == "en" and r.polarity is not None)
-    negators = sorted(r.term for r in rows if r.lang == "en" and r.negates)
-    return LexiconMaps(_literal_map(glossary, "string"), _literal_map(polarity, "double"),
-                       F.array(*[F.lit(t) for t in negators]).cast("array<string>"))
-
-
-def translate_expr(text: Column, maps: LexiconMaps) -> Column:
-    """Lower-cased letter runs, each Portuguese term replaced by its gloss, joined by spaces."""
-    tokens = letter_runs(text)
-    translated = F.transform(tokens, lambda t: F.coalesce(F.try_element_at(maps.glossary, t), t))
-    return F.array_join(translated, " ")
-
-
-def with_polarity(df: DataFrame, english: str, maps: LexiconMaps, out: str = "polarity") -> DataFrame:
-    """Add the mean polarity of the scored words of ``english`` (a word right after a negator
-    counts -0.5 times), 0 when none is scored, rounded to 6 decimals.
-
-    Each step is its own projection, so the token list and the matched values are computed
-    once per row; the previous token comes from a shifted copy of the list (linear work).
-    """
-    staged = df.withColumn("__toks", F.split(F.col(english), " ", -1))
-    toks = F.col("__toks")
-    prev = F.concat(F.array(F.lit(None).cast("string")), F.slice(toks, 1, F.greatest(F.size(toks) - 1, F.lit(0))))
-    scored = F.zip_with(toks, prev, lambda t, p: F.try_element_at(maps.polarity, t) * F.when(
-        F.array_contains(maps.negators, p), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0)))
-    staged = staged.withColumn("__matched", F.filter(scored, lambda v: v.isNotNull())).drop("__toks")
-    total = F.aggregate(F.col("__matched"), F.lit(0.0), lambda acc, v: acc + v)
-    mean = F.when(F.size("__matched") == 0, F.lit(0.0)).otherwise(total / F.size("__matched"))
-    return staged.withColumn(out, F.round(mean, 6)).drop("__matched")
-
-
 def label_expr(polarity: Column) -> Column:
     return (F.when(polarity > F.lit(POSITIVE_ABOVE), F.lit(LABEL_POSITIVE))
             .when(polarity < F.lit(NEGATIVE_BELOW), F.lit(LABEL_NEGATIVE))
             .otherwise(F.lit(LABEL_NEUTRAL)))
 
 
-def translate_terms(texts: DataFrame, lexicon: DataFrame, key: str = "msg_id",
-                    maps: LexiconMaps | None = None) -> DataFrame:
-    """``(key, english)`` per input row. Uses literal maps when the lexicon is small, else a
-    join of exploded tokens with the lexicon and a regroup per row."""
-    maps = maps or lexicon_maps(lexicon)
-    if maps is not None:
-        return texts.select(key, translate_expr(F.col("text"), maps).alias("english"))
-    return _translate_by_join(texts, lexicon, key)
+def translate_terms(texts: DataFrame, lexicon: DataFrame, key: str = "msg_id") -> DataFrame:
+    """``(key, english)`` per input row: lower-cased letter runs, each Portuguese term replaced by
+    its gloss, joined by spaces.
 
-
-def _translate_by_join(texts: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
-    """Join path: one row per token (an empty text keeps one NULL token), a hash join with the
-    glossary, and one regroup per message, whose size is that message's token count. The row
-    id is taken once, in a single branch, so no re-evaluation can disagree with it."""
+    One row per token (a text without letters keeps one NULL token) meets the glossary in a hash
+    join, and each message is put together again from its own tokens. The row id is taken once, in
+    a single branch, so repeated deliveries stay apart.
+    """
     rows = texts.select(key, "text").withColumn("__row", F.monotonically_increasing_id())
     toks = rows.select("__row", key, F.posexplode_outer(letter_runs(F.col("text"))).alias("pos", "tok"))
-    gloss = (lexicon.where(F.col("lang") == "pt").select(F.col("term").alias("tok"), "gloss")
-             .dropDuplicates(["tok"]))
-    mapped = toks.join(gloss, "tok", "left").select(
-        "__row", key, "pos", F.when(F.col("gloss").isNotNull(), F.col("gloss")).otherwise(F.col("tok")).alias("word"))
-    words = F.filter(F.array_sort(F.collect_list(F.struct("pos", "word"))), lambda s_: s_["word"].isNotNull())
+    gloss = (lexicon.where((F.col("lang") == "pt") & F.col("gloss").isNotNull())
+             .select(F.col("term").alias("tok"), "gloss").dropDuplicates(["tok"]))
+    mapped = toks.join(gloss, "tok", "left").select("__row", key, "pos", F.coalesce("gloss", "tok").alias("word"))
+    words = F.array_sort(F.collect_list(F.struct("pos", "word")))
     return mapped.groupBy("__row").agg(F.first(key).alias(key), F.array_join(
-        F.transform(words, lambda s_: s_["word"]), " ").alias("english")).select(key, "english")
-
+        F.transform(words, lambda w: w["word"]), " ").alias("english")).select(key, "english")
 
-def score_messages(english: DataFrame, lexicon: DataFrame, key: str = "msg_id",
-                   maps: LexiconMaps | None = None) -> DataFrame:
-    """``(key, polarity, label)`` per input row of ``(key, english)``."""
-    maps = maps or lexicon_maps(lexicon)
-    if maps is not None:
-        scored = with_polarity(english.select(key, "english"), "english", maps)
-        return scored.select(key, "polarity").withColumn("label", label_expr(F.col("polarity")))
-    return _score_by_join(english, lexicon, key)
 
+def score_messages(english: DataFrame, lexicon: DataFrame, key: str = "msg_id") -> DataFrame:
+    """``(key, polarity, label)`` per input row of ``(key, english)``.
 
-def _score_by_join(english: DataFrame, lexicon: DataFrame, key: str) -> DataFrame:
-    """Join path: one row per token with its predecessor, a hash join with the scored terms
-    and the negators, and one mean per message (a single branch, as in the translator)."""
+    The polarity is the mean over the scored words, rounded to 6 decimals, and 0 when none is
+    scored; a word right after a negator counts -0.5 times. Tokens meet the lexicon in one hash
+    join, and whether the word before was a negator is then looked up inside the message.
+    """
     rows = english.select(key, "english").withColumn("__row", F.monotonically_increasing_id())
-    toks = rows.select("__row", key, F.posexplode(F.split("english", " ", -1)).alias("pos", "tok"))
-    en = lexicon.where(F.col("lang") == "en").dropDuplicates(["term"])
-    pol = en.where(F.col("polarity").isNotNull()).select(F.col("term").alias("tok"), "polarity")
-    neg = en.where(F.col("negates")).select(F.col("term").alias("prev"), F.lit(True).alias("after_negator"))
-    w = Window.partitionBy("__row").orderBy("pos")
-    scored = (toks.withColumn("prev", F.lag("tok").over(w)).join(pol, "tok", "left")
-              .join(neg, "prev", "left")
-              .select("__row", key, (F.col("polarity") * F.when(F.col("after_negator"), F.lit(NEGATION_FACTOR))
-                                     .otherwise(F.lit(1.0))).alias("v")))
-    means = scored.groupBy("__row").agg(F.first(key).alias(key), F.avg("v").alias("__mean"))
-    out = means.select(key, F.round(F.coalesce("__mean", F.lit(0.0)), 6).alias("polarity"))
+    toks = rows.select("__row", key, F.posexplode_outer(F.split("english", " ", -1)).alias("pos", "tok"))
+    terms = (lexicon.where(F.col("lang") == "en").select(F.col("term").alias("tok"), "polarity", "negates")
+             .dropDuplicates(["tok"]))
+    before = Window.partitionBy("__row").orderBy("pos")
+    factor = F.when(F.lag("negates").over(before), F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
+    scored = toks.join(terms, "tok", "left").select("__row", key, (F.col("polarity") * factor).alias("value"))
+    means = scored.groupBy("__row").agg(F.first(key).alias(key), F.avg("value").alias("mean"))
+    out = means.select(key, F.round(F.coalesce("mean", F.lit(0.0)), 6).alias("polarity"))
     return out.withColumn("label", label_expr(F.col("polarity")))

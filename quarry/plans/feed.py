@@ -95,9 +95,7 @@ TRANSLATE_TERMS_SQL = TRANSLATE_TERMS_VIEW_SQL
 def message_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polarity in [-1, 1] and its label for each valid message."""
     lexicon = load_lexicon(spark, data_dir)
-    maps = S.lexicon_maps(lexicon)
-    english = S.translate_terms(message_text(spark, data_dir), lexicon, maps=maps)
-    return S.score_messages(english, lexicon, maps=maps)
+    return S.score_messages(S.translate_terms(message_text(spark, data_dir), lexicon), lexicon)
 
 
 _LEXICON_EN_SQL = ("(SELECT map(list(term ORDER BY term) FILTER (WHERE polarity IS NOT NULL), "

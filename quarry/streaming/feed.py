@@ -1,9 +1,8 @@
 """Feed-message streams: running word counts, the word ranking, sliding-window word counts
 and running sentiment counts.
 
-Every transform before the aggregation is stateless (JSON extraction, tokens, translation,
-scoring are column expressions), so each message is handled inside its micro-batch and
-only the final per-key counts live in the state store.
+Word counts extract and split texts with column expressions and keep one count per key in the
+state store. Sentiment is scored per micro-batch, whose label counts are published and added up.
 """
 
 from __future__ import annotations
@@ -58,28 +57,19 @@ def windowed_word_counts(messages: DataFrame, size: str = "10 minutes", slide: s
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
 
 
-def scored_messages(messages: DataFrame, maps: S.LexiconMaps) -> DataFrame:
-    """Each valid message with its polarity and label (stateless, lexicon inlined)."""
-    texts = S.message_text(messages)
-    english = texts.select("msg_id", S.translate_expr(F.col("text"), maps).alias("english"))
-    return (S.with_polarity(english, "english", maps).select("msg_id", "polarity")
-            .withColumn("label", S.label_expr(F.col("polarity"))))
-
-
-def sentiment_counts(messages: DataFrame, maps: S.LexiconMaps) -> DataFrame:
-    """Running count of messages per sentiment label (update mode)."""
-    return scored_messages(messages, maps).groupBy("label").agg(F.count(F.lit(1)).alias("messages"))
+def sentiment_counts(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Messages and summed polarity per sentiment label of one micro-batch.
 
-
-def sentiment_summary(messages: DataFrame, maps: S.LexiconMaps) -> DataFrame:
-    """Running count and mean polarity per label: the whole feed job's published table."""
-    return scored_messages(messages, maps).groupBy("label").agg(
-        F.count(F.lit(1)).alias("messages"), F.avg("polarity").alias("mean_polarity"))
+    Scoring joins with the lexicon and regroups each message, so it runs on the static frame of a
+    micro-batch: pass it as the ``transform`` of ``sink_batches`` over ``feed_stream`` in append
+    mode. A replayed batch replaces its earlier counts.
+    """
+    texts = S.message_text(messages)
+    scored = S.score_messages(S.translate_terms(texts, lexicon), lexicon)
+    return scored.groupBy("label").agg(F.count(F.lit(1)).alias("messages"), F.sum("polarity").alias("polarity"))
 
 
-def streaming_lexicon(lexicon: DataFrame) -> S.LexiconMaps:
-    """The lexicon as literal maps for a stream (checked size; streams need it inline)."""
-    maps = S.lexicon_maps(lexicon)
-    if maps is None:
-        raise ValueError("lexicon exceeds the inline size limit for streaming jobs")
-    return maps
+def sentiment_summary(published: DataFrame) -> DataFrame:
+    """Messages and mean polarity per label over all micro-batches published so far."""
+    return published.groupBy("label").agg(F.sum("messages").alias("messages"),
+                                          (F.sum("polarity") / F.sum("messages")).alias("mean_polarity"))

@@ -142,27 +142,35 @@ LEXICON = [("bom", "pt", "good", None, False), ("não", "pt", "not", None, False
 LEX_SCHEMA = "term string, lang string, gloss string, polarity double, negates boolean"
 
 
-def test_sentiment_map_and_join_paths_agree(spark):
-    # made-up messages
-    texts = [(1, "Muito BOM!"), (2, "não bom"), (3, "bad, bad e bom"), (4, ""), (5, "123 !!")]
+def test_translation_and_polarity(spark):
+    # made-up messages; number 2 was delivered twice
+    texts = [(1, "Muito BOM!"), (2, "não bom"), (2, "não bom"), (3, "bad, bad e bom"), (4, ""), (5, "123 !!")]
     df = spark.createDataFrame(texts, "msg_id bigint, text string")
     lex = spark.createDataFrame(LEXICON, LEX_SCHEMA)
-    maps = S.lexicon_maps(lex)
-    via_map = {r.msg_id: (r.english, ) for r in S.translate_terms(df, lex, maps=maps).collect()}
-    via_join = {r.msg_id: (r.english, ) for r in S._translate_by_join(df, lex, "msg_id").collect()}
-    assert via_map == via_join
-    assert via_map[1] == ("muito good",) and via_map[2] == ("not good",) and via_map[4] == ("",)
-    eng = S.translate_terms(df, lex, maps=maps)
-    a = {r.msg_id: (r.polarity, r.label) for r in S.score_messages(eng, lex, maps=maps).collect()}
-    b = {r.msg_id: (r.polarity, r.label) for r in S._score_by_join(eng, lex, "msg_id").collect()}
-    assert a == b
-    assert a[1] == (0.7, "positivo") and a[2] == (-0.35, "negativo") and a[4] == (0.0, "neutro")
-    assert a[3] == (round((-0.7 - 0.7 + 0.7) / 3, 6), "negativo")
-
-
-def test_oversized_lexicon_uses_the_join_path(spark):
-    lex = spark.createDataFrame(LEXICON, LEX_SCHEMA)
-    assert S.lexicon_maps(lex, max_terms=2) is None
+    english = S.translate_terms(df, lex)
+    assert sorted(tuple(r) for r in english.collect()) == [
+        (1, "muito good"), (2, "not good"), (2, "not good"), (3, "bad bad e good"), (4, ""), (5, "")]
+    assert sorted(tuple(r) for r in S.score_messages(english, lex).collect()) == [
+        (1, 0.7, "positivo"), (2, -0.35, "negativo"), (2, -0.35, "negativo"),
+        (3, round((-0.7 - 0.7 + 0.7) / 3, 6), "negativo"), (4, 0.0, "neutro"), (5, 0.0, "neutro")]
+
+
+def _letters(n):
+    return "".join(chr(ord("a") + int(d)) for d in f"{n:05d}")
+
+
+def large_lexicon(spark):
+    """5,000 made-up terms; every second one is good, the others are bad."""
+    terms = [("x" + _letters(n), "pt", "y" + _letters(n), None, False) for n in range(5_000)]
+    scores = [("y" + _letters(n), "en", None, 0.5 if n % 2 == 0 else -0.5, False) for n in range(5_000)]
+    return spark.createDataFrame(terms + scores, LEX_SCHEMA)
+
+
+def test_large_lexicon(spark):
+    df = spark.createDataFrame([(n, "x" + _letters(n)) for n in range(5_000)], "msg_id bigint, text string")
+    lex = large_lexicon(spark)
+    labels = S.score_messages(S.translate_terms(df, lex), lex).groupBy("label").count().collect()
+    assert {r.label: r["count"] for r in labels} == {"positivo": 2_500, "negativo": 2_500}
 
 
 def test_staff_consolidation_multiplies_and_fills(spark):

@@ -98,3 +98,19 @@ def test_windowed_counts_with_lateness_bound(spark, tmp_path):
     run_until_done(sink_batches(counts, out, ckpt, "complete", trigger="available-now"))
     got = {(r.word, r["count"]) for r in final_state(spark, out, "complete").collect()}
     assert got == {("a", 2), ("b", 1)}
+
+
+def test_sentiment_stream_with_a_large_lexicon(spark, tmp_path):
+    from quarry.streaming import feed
+    from quarry.streaming.sinks import final_state, run_until_done, sink_batches
+    from tests.test_operators import large_lexicon
+    # made-up messages in two files, so in two micro-batches
+    for word in ("xaaaaa", "xaaaab"):
+        (spark.sql(f"""SELECT 1L AS msg_id, TIMESTAMP'2024-03-01 10:00:00' AS received_at, '{{"text": "{word}"}}' AS payload""")
+         .coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
+    lexicon = large_lexicon(spark)
+    stream = feed.feed_stream(spark, str(tmp_path / "in"))
+    run_until_done(sink_batches(stream, str(tmp_path / "out"), str(tmp_path / "state"), "append",
+                                transform=lambda batch: feed.sentiment_counts(batch, lexicon)))
+    total = feed.sentiment_summary(final_state(spark, str(tmp_path / "out"), "append"))
+    assert sorted(tuple(r) for r in total.collect()) == [("negativo", 1, -0.5), ("positivo", 1, 0.5)]
