@@ -52,3 +52,44 @@ FROM (SELECT host, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes, count
       FROM access_logs WHERE host IS NOT NULL GROUP BY host)
 ORDER BY rank LIMIT 10
 """
+
+
+def access_log_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Lines and reply sizes of the whole log, of every host and of the k heaviest hosts.
+
+    ``section`` says what a row covers: ``total`` (one row), ``host`` (one per distinct host, NULL
+    included) or ``heaviest`` (ranked by total bytes, ties by host). Rows come in that order,
+    hosts in code-point order with NULL first.
+    """
+    logs = load_logs(spark, data_dir)
+    figures = [F.count(F.lit(1)).alias("lines"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+               F.avg("bytes").alias("mean_bytes"), F.min("bytes").alias("min_bytes"), F.max("bytes").alias("max_bytes")]
+    names = ["lines", "total_bytes", "mean_bytes", "min_bytes", "max_bytes"]
+    per_host = logs.groupBy("host").agg(*figures)
+    heaviest = rel.with_rank(per_host.where(F.col("host").isNotNull()),
+                             [F.col("total_bytes").desc(), F.col("host").asc()], k)
+    no_rank = F.lit(None).cast("int").alias("rank")
+    sections = [logs.agg(*figures).select(F.lit("total").alias("section"), no_rank,
+                                          F.lit(None).cast("string").alias("host"), *names),
+                per_host.select(F.lit("host").alias("section"), no_rank, "host", *names),
+                heaviest.select(F.lit("heaviest").alias("section"), "rank", "host", *names)]
+    place = F.array_position(F.array(F.lit("total"), F.lit("host"), F.lit("heaviest")), F.col("section"))
+    return (sections[0].unionByName(sections[1]).unionByName(sections[2])
+            .orderBy(place, F.col("rank").asc_nulls_first(), F.col("host").asc_nulls_first()))
+
+
+ACCESS_LOG_REPORT_SQL = """
+WITH hosts AS (
+  SELECT host, count(*) AS lines, CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes,
+         avg(bytes) AS mean_bytes, min(bytes) AS min_bytes, max(bytes) AS max_bytes
+  FROM access_logs GROUP BY host),
+heaviest AS (
+  SELECT CAST(row_number() OVER (ORDER BY total_bytes DESC, host) AS INTEGER) AS rank, *
+  FROM hosts WHERE host IS NOT NULL QUALIFY rank <= 10)
+SELECT 'total' AS section, CAST(NULL AS INTEGER) AS rank, CAST(NULL AS VARCHAR) AS host, count(*) AS lines,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes, avg(bytes) AS mean_bytes,
+       min(bytes) AS min_bytes, max(bytes) AS max_bytes
+FROM access_logs
+UNION ALL SELECT 'host', NULL, * FROM hosts
+UNION ALL SELECT 'heaviest', * FROM heaviest
+"""

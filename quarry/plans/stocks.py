@@ -52,7 +52,7 @@ def ticker_row_count(spark: SparkSession, data_dir: str, ticker: str | None = No
     """Rows of one ticker (exact, case-sensitive match); 0 when it does not occur."""
     q = load_quotes(spark, data_dir)
     t = _ticker(q, ticker)
-    return q.agg(F.count_if(F.col("name") == t).alias("rows")).select(t.alias("name"), "rows")
+    return rel.count_rows(q.where(F.col("name") == t)).select(t.alias("name"), "rows")
 
 
 TICKER_ROW_COUNT_SQL = f"""
@@ -338,3 +338,27 @@ def stock_market_report(spark: SparkSession, data_dir: str, ticker: str | None =
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# Fields of a daily bar file, in order.
+BAR_SCHEMA = "date date, open double, high double, low double, close double, volume bigint, name string"
+
+
+def load_bar_files(spark: SparkSession, source: str, target: str, view: str = "daily_bars") -> DataFrame:
+    """Load daily bar files (CSV with a header) with declared types and keep what does not fit.
+
+    Every line becomes one row. A line with a missing or additional field, or with a value that is
+    not of its field's type, is ``rejected``: its full text is in ``line`` and its values are NULL.
+    The files are parsed once; accepted rows and rejected lines are saved in separate folders of
+    ``target``, which must not exist yet, and SQL can query the accepted ones as ``view``.
+    """
+    lines = (spark.read.schema(f"{BAR_SCHEMA}, line string")
+             .options(header=True, mode="PERMISSIVE", columnNameOfCorruptRecord="line", escape='"', columnPruning=False)
+             .csv(source))
+    names = [c for c in lines.columns if c != "line"]
+    fits = F.col("line").isNull()
+    lines.select(*[F.when(fits, F.col(c)).alias(c) for c in names], "line", (~fits).alias("rejected")) \
+        .write.partitionBy("rejected").parquet(target)
+    loaded = spark.read.schema(f"{BAR_SCHEMA}, rejected boolean, line string").parquet(target)
+    loaded.where(~F.col("rejected")).select(names).createOrReplaceTempView(view)
+    return loaded.select(*names, "rejected", "line")

@@ -17,6 +17,7 @@ QUERIES = [
     (flowers, "flower_label_index", False), (flowers, "flower_min_max_scaling", False),
     (staff, "title_dedup", False),
     (logs, "log_static_summary", False), (logs, "log_distinct_hosts", True), (logs, "top_hosts_by_bytes", True),
+    (logs, "access_log_report", False),
     (documents, "word_count", False), (documents, "prefixed_word_counts", False),
     (documents, "line_lengths", False), (documents, "write_text_lines", False),
     (documents, "common_words_by_language", False),

@@ -55,3 +55,15 @@ def test_report_answers_equal_the_single_queries(spark, sf_mid):
         want = json.loads(df.agg(F.to_json(F.collect_list(F.struct(*df.columns)))).collect()[0][0])
         key = lambda d: json.dumps(d, sort_keys=True)
         assert sorted(report[i], key=key) == sorted(want, key=key), i
+
+
+def test_bar_files_keep_lines_that_do_not_fit(spark, tmp_path):
+    # made-up bars: two good lines, then a wrong type, a missing field and one field too many
+    good = ['2024-03-01,1.5,,1.0,2.0,10,"A ""B"", C "', "2024-03-04,,,,,,"]
+    bad = ["2024-03-05,1.5,2.5,1.0,2.0,many,AB", "2024-03-06,1.5,2.5,1.0,2.0,10", "2024-03-07,1.5,2.5,1.0,2.0,10,AB,"]
+    (tmp_path / "bars.csv").write_text("\n".join(["date,open,high,low,close,volume,name", *good, *bad]) + "\n")
+    loaded = stocks.load_bar_files(spark, str(tmp_path / "bars.csv"), str(tmp_path / "out"), "march_bars")
+    assert sorted(r.line for r in loaded.where("rejected").collect()) == bad
+    assert loaded.where("rejected AND (date IS NOT NULL OR open IS NOT NULL OR name IS NOT NULL)").count() == 0
+    rows = spark.sql("SELECT day(date), open, high, volume, name FROM march_bars ORDER BY date").collect()
+    assert [tuple(r) for r in rows] == [(1, 1.5, None, 10, 'A "B", C '), (4, None, None, None, None)]
