@@ -42,65 +42,43 @@ def predict_ratings(model: ALSModel, pairs: DataFrame, user: str = "user_id", it
             .withColumn("prediction", F.col("prediction").cast("double")).drop("__u", "__i"))
 
 
-# Candidate factor rows shipped to tasks per chunk, and score-matrix cells per scoring step
-# (bounds the memory of one task: rows x rank x 8 bytes, and cells x 8 bytes).
-CHUNK_ROWS = 250_000
-SCORE_CELLS = 8_000_000
-
-
-def _score_chunk(ids: np.ndarray, mat: np.ndarray, k: int, query_col: str, cand_col: str):
-    """mapInPandas body: top k candidates of one chunk for each query row of the batch."""
-    kk = min(k, len(ids))
-    step = max(1, SCORE_CELLS // max(1, len(ids)))
-
-    def run(batches):
-        for pdf in batches:
-            if pdf.empty or kk == 0:
-                continue
-            q_ids = pdf[query_col].to_numpy()
-            q_mat = np.stack(pdf["features"].to_numpy()).astype(np.float64)
-            for lo in range(0, len(q_ids), step):
-                scores = q_mat[lo:lo + step] @ mat.T
-                top = np.argpartition(-scores, kk - 1, axis=1)[:, :kk]
-                rows = np.repeat(q_ids[lo:lo + step], kk)
-                yield pd.DataFrame({query_col: rows, cand_col: ids[top].ravel(),
-                                    "score": np.take_along_axis(scores, top, axis=1).ravel()})
-    return run
+# Factor rows in a block, on average: a task holds two blocks and their score matrix (32 MB).
+BLOCK_ROWS = 2_000
+
+
+def _in_blocks(factors: DataFrame, block: str, blocks: int, other: str, others: int) -> DataFrame:
+    """Factor rows with their own block number, once for every block of the other side."""
+    return factors.select("id", "features", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(block),
+                          F.explode(F.expr(f"sequence(0L, {others - 1}L)")).alias(other))
 
 
 def top_k_by_dot_product(queries: DataFrame, candidates: DataFrame, k: int, query_col: str,
-                         cand_col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+                         cand_col: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """For every query row, the k candidates with the largest factor dot product, ranked
-    1..k (score descending, ties by candidate id). Exact, with no cross join.
+    1..k (score descending, ties by candidate id).
 
-    Candidates are split into hash chunks of at most about ``chunk_rows`` rows; each chunk is
-    broadcast (its size is the checked bound) and every task scores its own query rows
-    against it with NumPy, keeping only the top k per chunk. The per-chunk winners (k x
-    chunks rows per query) are then merged per query by a window.
+    Both sides are dealt into hash blocks of about ``block_rows`` rows. Each pair of blocks is
+    one group on an executor, scored as a matrix product that keeps k candidates per query; a
+    window merges these. Only the two row counts reach the driver.
     """
-    spark = queries.sparkSession
-    total = candidates.count()
-    chunks = max(1, math.ceil(total / chunk_rows))
-    tagged = candidates.withColumn("__chunk", F.pmod(F.xxhash64(F.col("id")), F.lit(chunks)))
-    schema = f"{query_col} bigint, {cand_col} bigint, score double"
-    q = queries.select(F.col("id").cast("bigint").alias(query_col), "features")
-    parts = []
-    for c in range(chunks):
-        rows = tagged.where(F.col("__chunk") == c).select("id", "features").collect()
-        if not rows:
-            continue
-        ids = np.array([r.id for r in rows], dtype=np.int64)
-        mat = np.array([r.features for r in rows], dtype=np.float64)
-        shipped = spark.sparkContext.broadcast((ids, mat))
-        parts.append(q.mapInPandas(
-            lambda it, b=shipped: _score_chunk(b.value[0], b.value[1], k, query_col, cand_col)(it), schema))
-    if not parts:
-        return spark.createDataFrame([], schema + ", rank int")
-    merged = parts[0]
-    for p_ in parts[1:]:
-        merged = merged.unionByName(p_)
+    n_queries, n_candidates = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, candidates))
+    left = _in_blocks(queries, "q", n_queries, "c", n_candidates).groupBy("q", "c")
+    right = _in_blocks(candidates, "c", n_candidates, "q", n_queries).groupBy("q", "c")
+
+    def score(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+        if asked.empty or offered.empty:
+            return pd.DataFrame({query_col: [], cand_col: [], "score": []})
+        offered = offered.sort_values("id")
+        scores = (np.stack(asked["features"]).astype(np.float64)
+                  @ np.stack(offered["features"]).astype(np.float64).T)
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        return pd.DataFrame({query_col: np.repeat(asked["id"].to_numpy(), best.shape[1]),
+                             cand_col: offered["id"].to_numpy()[best].ravel(),
+                             "score": np.take_along_axis(scores, best, axis=1).ravel()})
+
+    found = left.cogroup(right).applyInPandas(score, f"{query_col} bigint, {cand_col} bigint, score double")
     w = Window.partitionBy(query_col).orderBy(F.col("score").desc(), F.col(cand_col).asc())
-    return merged.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return found.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def recommend_items(model: ALSModel, k: int = 5, user: str = "user_id", item: str = "item_id") -> DataFrame:

@@ -1,12 +1,13 @@
 """Model queries: laws that hold whatever the fitted parameters are."""
 
 import math
+import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.plans import embeddings, flowers, ratings, shoppers
-from tests.conftest import duck
+from tests.conftest import data_root, duck
 
 
 def _majority_share(spark, data_dir):
@@ -25,9 +26,14 @@ def test_flower_classifiers_beat_majority(spark, sf_mid):
     assert (tree.train_rows, tree.test_rows) == (forest.train_rows, forest.test_rows)
 
 
-def test_flower_svm_error_in_range(spark, sf_small):
-    r = flowers.flower_svm_two_class(spark, sf_small, iterations=20).collect()[0]
-    assert 0.0 <= r.test_error <= 1.0 and r.train_rows > 0 and r.test_rows > 0
+def test_flower_svm_beats_majority(spark, sf_mid):
+    """The plane goes through the origin, so this needs two classes that differ in direction from it,
+    as the two most frequent ones of this table do."""
+    r = flowers.flower_svm_two_class(spark, sf_mid).collect()[0]
+    test = flowers._labelled(spark, sf_mid, 0.7).where("split = 'test' AND label_index IN (0, 1)")
+    sizes = [row["count"] for row in test.groupBy("label_index").count().collect()]
+    assert r.train_rows > 0 and r.test_rows == sum(sizes)
+    assert 0.0 <= r.test_error < min(sizes) / sum(sizes)
 
 
 def test_min_max_scaling_laws(spark, sf_mid):
@@ -70,6 +76,14 @@ def test_embedding_components_are_orthonormal(spark, sf_mid):
     assert math.isclose(by_id[first.vec_id].pc1, float(x[0] @ c[0]), rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_recommender_beats_the_mean_rating(spark):
+    """With enough ratings per film, the squared error is below the variance of the test ratings."""
+    data_dir = os.path.join(data_root(), "sf0.1")
+    fit = ratings.recommender_mse(spark, data_dir).collect()[0]
+    variance = ratings.predict_test_ratings(spark, data_dir).agg(F.var_pop("rating")).first()[0]
+    assert 0 < fit.mse < variance
+
+
 def test_recommender_laws(spark, sf_small):
     mse = ratings.recommender_mse(spark, sf_small, iterations=10).collect()[0]
     assert mse.scored_rows <= mse.test_rows and mse.mse >= 0
@@ -91,11 +105,11 @@ def test_recommender_laws(spark, sf_small):
         assert len({r.item_id for r in recs}) == len(recs)
 
 
-def test_chunked_top_k_equals_all_pairs(spark, sf_small):
+def test_blockwise_top_k_equals_all_pairs(spark, sf_small):
     from quarry.models import recommend
     model, _ = ratings._fitted(spark, sf_small, 10, 10, 0.7)
     ours = recommend.top_k_by_dot_product(model.userFactors, model.itemFactors, 5, "user_id", "item_id",
-                                          chunk_rows=7).collect()
+                                          block_rows=7).collect()
     spark_recs = model.recommendForAllUsers(5).collect()
     want = {r.user_id: [x.rating for x in r.recommendations] for r in spark_recs}
     got = {}
