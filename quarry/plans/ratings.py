@@ -2,7 +2,7 @@
 
 The split hashes the (user, item) pair, so a pair re-rated later never lands on both
 sides. The recommender is fitted on train rows only; each query refits it, or reuses the
-model fitted earlier in the same session for the same data and settings.
+model fitted earlier in the same session for the same ratings and settings.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import hash_split
 from quarry.models import recommend
-from quarry.sources.tables import read_table
+from quarry.sources.tables import content_key, read_table
 
 _MODELS: dict[tuple, object] = {}
 
@@ -41,8 +41,8 @@ FROM ratings
 
 
 def _fitted(spark: SparkSession, data_dir: str, rank: int, iterations: int, train_share: float):
-    key = (spark.sparkContext.applicationId, data_dir, rank, iterations, train_share)
     split = rating_split(spark, data_dir, train_share)
+    key = (content_key(split), rank, iterations)
     if key not in _MODELS:
         train = split.where(F.col("split") == "train").persist()
         try:

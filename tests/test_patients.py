@@ -27,12 +27,15 @@ def test_patient_query_matches_sql(spark, sf_mid, name, sql, ordered):
     check_against_sql(getattr(patients, name)(spark, sf_mid), sf_mid, sql, ordered)
 
 
-def test_numeric_tree_beats_majority(spark, sf_mid):
-    row = patients.stroke_tree_numeric(spark, sf_mid).collect()[0]
-    split = patients.patient_split(spark, sf_mid)
-    assert 0.0 <= row.accuracy <= 1.0 and 0.0 <= row.weighted_precision <= 1.0
-    assert row.train_rows > row.test_rows > 0
-    assert split.count() >= row.train_rows + row.test_rows
+def test_trees_match_the_majority_class(spark, sf_mid):
+    """Strokes are rare, so a useful tree is about as accurate as always answering "no stroke"."""
+    usable = patients._usable(patients.load_patients(spark, sf_mid), patients.RISK_FACTORS + ["stroke"])
+    held_out = usable.join(patients.patient_split(spark, sf_mid).distinct(), "id").where("split = 'test'")
+    rows, strokes = held_out.selectExpr("count(*)", "sum(stroke)").first()
+    for tree in (patients.stroke_tree_numeric, patients.stroke_tree_mixed):
+        fit = tree(spark, sf_mid).collect()[0]
+        assert fit.train_rows > fit.test_rows == rows
+        assert 1 - strokes / rows - 0.01 <= fit.accuracy <= 1.0 and 0.0 <= fit.weighted_precision <= 1.0
 
 
 def test_mixed_tree_and_explanation(spark, sf_mid):

@@ -56,3 +56,12 @@ def test_literal_rows_keep_nulls_and_repeats(spark):
     df = files.from_rows(spark, rows, "gauge string, level_cm bigint")
     assert df.dtypes == [("gauge", "string"), ("level_cm", "bigint")]
     assert sorted(map(tuple, df.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_content_key_follows_the_rows(spark):
+    from quarry.sources.tables import content_key
+    stars = spark.createDataFrame([(1, 4.0), (2, None), (2, None)], "film int, stars double")
+    assert content_key(stars) == content_key(stars.repartition(3))
+    assert content_key(stars) != content_key(stars.distinct())
+    assert content_key(stars) != content_key(stars.fillna(1.0))
+    assert content_key(stars.limit(0)) == content_key(stars.where("film > 9"))
