@@ -6,9 +6,10 @@ of nodes that share a retained code are the source of all comparisons:
 
 * A pair is dismissed when the sketch of the union of both sets shows them far apart; every other
   pair is confirmed on the full sets. Pairs that are already connected are not compared.
-* A list can be long because many unlike documents share a passage. Documents with enough codes
-  in short lists are found there, so long lists keep only documents made mostly of common codes.
-* For these documents all shingles are indexed. Two similar ones either share a shingle that is
+* A list can be long because many unlike documents share a passage, or because they are copies of
+  one text. Short lists cannot stand in for it: a copy's codes there may all come from a passage
+  that its group does not have.
+* For documents in long lists all shingles are indexed. Two similar ones either share a shingle that is
   rare among them, and meet in its short list, or have only common shingles in common. In the
   second case at least one of the two consists almost wholly of common shingles. These core
   documents lie close together in a group of copies.
@@ -112,15 +113,13 @@ def _lists(nodes: DataFrame) -> DataFrame:
     """(code, node, length): inverted lists of the first codes of each sketch, without hopeless entries.
 
     A node needs a quarter of its indexed codes in common with others to have a near duplicate.
-    Lists of more than ``LONG_LIST`` nodes keep the nodes with under half their codes in shorter ones.
     """
     entries = nodes.select("node", F.explode(F.slice("sketch", 1, INDEXED)).alias("code"))
     lengths = stored(entries.groupBy("code").agg(F.count(F.lit(1)).alias("length")).where("length > 1"))
     shared = stored(entries.join(lengths, "code"))
-    use = shared.groupBy("node").agg(F.count(F.lit(1)).alias("common"), F.count_if(F.col("length") <= LONG_LIST).alias("short"))
+    use = shared.groupBy("node").agg(F.count(F.lit(1)).alias("common"))
     use = use.join(nodes.select("node", F.least("size", F.lit(INDEXED)).alias("indexed")), "node").where("4 * common >= indexed")
-    kept = shared.join(use, "node").where((F.col("length") <= LONG_LIST) | (2 * F.col("short") < F.col("indexed")))
-    return stored(kept.select("code", "node", "length"))
+    return stored(shared.join(use, "node").select("code", "node", "length"))
 
 
 def _divide_long_lists(lists: DataFrame, sets: DataFrame, threshold: int) -> DataFrame:
