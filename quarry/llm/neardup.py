@@ -179,40 +179,41 @@ def group_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
                           threshold: int = 85) -> DataFrame:
     """For every document: size of its shingle set and the smallest id reachable over links.
 
-    Returns ``id``, ``place`` (a digest of id and text that finds the row again), ``size`` and
-    ``component``. Two documents are linked if the Jaccard similarity of their sets of ``words``
+    Returns ``id``, ``place`` (a digest of id and text that finds the row again), ``size``,
+    ``component`` and ``first``, the place of the one row that stands for the group. Two documents are linked if the Jaccard similarity of their sets of ``words``
     successive words is at least ``threshold`` percent. A text with fewer words is one shingle; one
     without words, or NULL, has an empty set and is linked with nothing. NULL ids are never the
     smallest unless a group has no other.
     """
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"), row_place(key, text).alias("place"))
     found = stored(add_columns(rows, "text", SKETCH_FIELDS, sketcher(words), ["id", "place"]))
-    nodes = found.where("node IS NOT NULL").groupBy("node").agg(
-        F.min("id").alias("id"), F.min("place").alias("place"), F.first("size").alias("size"), F.first("sketch").alias("sketch"))
-    nodes = stored(nodes)
+    row = F.struct(F.col("id").isNull().alias("unnamed"), "id", "place")
+    nodes = stored(found.where("node IS NOT NULL").groupBy("node").agg(
+        F.min(row).alias("row"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     lists = _lists(nodes)
-    wanted = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("place")
+    wanted = nodes.join(lists.select("node").distinct(), "node", "left_semi").select("row.place")
     sets = stored(add_columns(rows_with(rows, "place", wanted), "text", SET_FIELDS, full_sets(words), []))
     roots = _connect(lists, nodes, sets, threshold)
-    members = stored(nodes.select("node", "id").join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root")))
-    smallest = stored(members.groupBy("root").agg(F.min("id").alias("component")))
-    named = stored(members.join(smallest, "root").select("node", "component"))
-    return found.join(named, "node", "left").select("id", "place", "size", F.when(F.col("node").isNull(), F.col("id")).otherwise(F.col("component")).alias("component"))
+    members = stored(nodes.select("node", "row").join(roots, "node", "left").select("node", "row", F.coalesce("root", "node").alias("root")))
+    smallest = stored(members.groupBy("root").agg(F.min("row").alias("row")))
+    named = stored(members.drop("row").join(smallest, "root").select("node", F.col("row.id").alias("component"), F.col("row.place").alias("first")))
+    alone = F.col("node").isNull()
+    return found.join(named, "node", "left").select(
+        "id", "place", "size", F.when(alone, F.col("id")).otherwise(F.col("component")).alias("component"),
+        F.when(alone, F.col("place")).otherwise(F.col("first")).alias("first"))
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5,
                          threshold: int = 80) -> DataFrame:
     """The documents with one row per near-duplicate group: the one with the smallest id.
 
-    All columns stay. Rows that repeat both id and text are one document.
+    Ids may repeat or be NULL. All columns stay. Rows that repeat both id and text are one document.
     """
     names = docs.columns
     flat = docs.toDF(*[f"c{i}" for i in range(len(names))])
     id_column, text_column = f"c{names.index(key)}", f"c{names.index(text)}"
     groups = stored(group_near_duplicates(flat, id_column, text_column, words, threshold))
-    first = groups.groupBy("component").agg(F.min(F.when(F.col("id").eqNullSafe(F.col("component")), F.col("place"))).alias("first"))
-    extra = groups.where("size > 0").join(stored(first), "component")
-    extra = stored(extra.where("place <> first").select("place"))
+    extra = stored(groups.where("place <> first").select("place"))
     kept = rows_without(flat.withColumn("place", row_place(id_column, text_column)), "place", extra)
     repeated = groups.where("size > 0").groupBy("place").count().where("count > 1").select("place")
     kept = one_of_each(kept, "place", stored(repeated))

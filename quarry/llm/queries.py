@@ -78,7 +78,7 @@ def mark_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the smallest document it is connected with over near-equal texts."""
     groups = neardup.group_near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select(F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"),
-                         F.col("id").eqNullSafe(F.col("component")).alias("kept"))
+                         (F.col("place") == F.col("first")).alias("kept"))
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
