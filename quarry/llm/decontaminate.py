@@ -19,6 +19,9 @@ from quarry.llm.frames import add_columns
 from quarry.llm.words import WordHashes, combine
 
 MASKS = [(0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7)]
+#: Any five words with one substitution share one of these; an item shorter than a stretch has such five.
+SHORT_MASKS = [(0, 1, 2, 3), (0, 2, 3, 4), (0, 1, 3, 4), (0, 1, 2, 4)]
+LEAST_WORDS = 5
 STRETCH = 12
 SIMILARITY = 0.8
 FILTER_BITS = 22
@@ -33,20 +36,21 @@ class SeedIndex:
         self.ids, self.words = [i for i, _ in items], [hashes.of(t) for _, t in items]
         self.stretch, self.similarity = stretch, similarity
         self.tables = []
-        for mask in MASKS:
-            codes = [combine(w, mask) for w in self.words]
+        short = [w if LEAST_WORDS <= len(w) < stretch else w[:0] for w in self.words]
+        for mask, words in [(m, self.words) for m in MASKS] + [(m, short) for m in SHORT_MASKS if any(map(len, short))]:
+            codes = [combine(w, mask) for w in words]
             sizes = [len(c) for c in codes]
             code = np.concatenate([*codes, np.empty(0, np.uint64)])
             item, place = np.repeat(np.arange(len(codes)), sizes), np.concatenate([np.arange(n) for n in (*sizes, 0)])
             order = np.argsort(code)
             present = np.zeros(1 << FILTER_BITS, bool)
             present[code >> np.uint64(64 - FILTER_BITS)] = True
-            self.tables.append((present, code[order], item[order], place[order]))
+            self.tables.append((mask, present, code[order], item[order], place[order]))
 
     def alignments(self, words: np.ndarray) -> set[tuple[int, int]]:
         """Item and offset (text position of the item's first word) of every seed hit."""
         found = set()
-        for mask, (present, codes, item, place) in zip(MASKS, self.tables):
+        for mask, present, codes, item, place in self.tables:
             code = combine(words, mask)
             at = np.flatnonzero(present[code >> np.uint64(64 - FILTER_BITS)])
             first, last = (np.searchsorted(codes, code[at], side) for side in ("left", "right"))
