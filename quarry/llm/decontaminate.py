@@ -9,13 +9,14 @@ that alignment a stretch of words is then compared one by one.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StructType
 
-from quarry.llm.frames import add_columns
+from quarry.llm.frames import add_columns, rows_with, rows_without, stored
 from quarry.llm.words import WordHashes, combine
 
 MASKS = [(0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 7)]
@@ -80,8 +81,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item: s
 
     An item counts as found where at least 80 % of 12 successive aligned words are equal (of all
     its words, if it has fewer). Items of fewer than five words, and NULL or empty texts, match
-    nothing. Items go to the tasks in blocks of bounded size, so a larger benchmark takes more
-    passes over the documents, not more memory.
+    nothing. Items go to the tasks in blocks of bounded size. What a block finds is written out before
+    the next one is read, so a larger benchmark takes more passes over the documents, not more memory.
     """
     kind = items.schema[item].dataType
     overlap = (StructType().add("item_id", kind).add("word", IntegerType()).add("alike", IntegerType())
@@ -90,13 +91,24 @@ def find_overlaps(docs: DataFrame, items: DataFrame, text: str = "text", item: s
     size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_BYTES) or 1
     part = F.pmod(F.xxhash64("text"), F.lit(blocks))
-    result, names = docs, docs.columns if carry is None else carry
-    for block in range(blocks):
+    fields, names = StructType().add("overlaps", ArrayType(overlap)), docs.columns if carry is None else carry
+
+    def search(texts: DataFrame, block: int, carried: list[str] | None) -> DataFrame:
         index = SeedIndex([(r[0], r[1]) for r in source.where(part == block).collect()])
-        result = add_columns(result, text, StructType().add(f"overlaps_{block}", ArrayType(overlap)), overlap_finder(index),
-                             None if block < blocks - 1 else [*names, *(f"overlaps_{b}" for b in range(block))])
-    found = F.concat(*[F.col(f"overlaps_{b}") for b in range(blocks)])
-    return result.withColumn("overlaps", found).drop(*[f"overlaps_{b}" for b in range(blocks)])
+        return add_columns(texts, text, fields, overlap_finder(index), carried)
+
+    if blocks == 1:
+        return search(docs, 0, carry)
+    names = [n for n in names if n.lower() != "overlaps"]
+    flat = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    text, used = f"c{docs.columns.index(text)}", [f"c{docs.columns.index(n)}" for n in names]
+    flat = flat.withColumn("place", F.sha2(text, 256))
+    found = [stored(search(flat, b, ["place"]).where(F.size("overlaps") > 0).dropDuplicates(["place"])) for b in range(blocks)]
+    hits = reduce(DataFrame.union, found).groupBy("place").agg(F.array_sort(F.flatten(F.collect_list("overlaps"))).alias("overlaps"))
+    hits = stored(hits)
+    clean = rows_without(flat, "place", hits.select("place")).select(*used, F.array().cast(ArrayType(overlap)).alias("overlaps"))
+    leaks = rows_with(flat, "place", hits.select("place")).join(hits, "place").select(*used, "overlaps")
+    return clean.union(leaks).toDF(*names, "overlaps")
 
 
 def overlap_finder(index: SeedIndex) -> Callable[[], Callable]:
