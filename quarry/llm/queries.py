@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, credentials, decontaminate, exact, language, neardup, quality, toxicity, urls, warc
+from quarry.llm import bpe, credentials, decontaminate, exact, language, likelihood, neardup, quality, toxicity, urls, warc
 from quarry.llm.frames import add_columns, fold
 from quarry.sources.tables import read_table
 
@@ -84,3 +84,10 @@ def mark_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page as written to and read back from web archives."""
     return warc.archive_pages(read_table(spark, data_dir, "pages"))
+
+
+def score_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document, learned from nine tenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("training"))
+    scored = likelihood.score_texts(docs, "training").withColumn("held_out", ~F.col("training"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
