@@ -31,10 +31,20 @@ CLASSES, MEMBERS = 64, 32
 REST = CLASSES - 1
 CLASS_ROWS, MEMBER_ROWS = 1 << 13, 1 << 14
 STEP, RATE, ROUNDS, PIECES = 4096, 0.15, 2, 16
+LARGEST = 20.0
 END = np.uint64(xxhash.xxh3_64_intdigest(b"\n"))  # no word has white space
 SMOOTHING = 0.1
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """Integers as four rows of bytes: the high ones are mostly zero and compress well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def _from_planes(planes: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<i4")[:, 0]
+
+
 def pack_documents(docs: DataFrame, key: str, text: str, training: str) -> DataFrame:
     """Blocks of about ``BLOCK_TOKENS`` tokens of whole documents.
 
@@ -54,8 +64,8 @@ def pack_documents(docs: DataFrame, key: str, text: str, training: str) -> DataF
             learned = np.repeat(np.array(training), lengths)
             seen = np.bincount(codes[learned], minlength=len(words)).astype(np.int32)
             arrays = [pa.array([number]), pa.array([pa.concat_arrays(ids).to_pylist()], pa.list_(ids[0].type)), pa.array([training])]
-            packed = (lengths.astype(np.int32), codes.astype(np.int32), words, seen)
-            return pa.RecordBatch.from_arrays(arrays + [pa.array([p.tobytes()]) for p in packed], names)
+            packed = (lengths.astype(np.int32).tobytes(), _to_planes(codes), words.tobytes(), seen.tobytes())
+            return pa.RecordBatch.from_arrays(arrays + [pa.array([p]) for p in packed], names)
 
         for batch in batches:
             for piece, given in text_slices(batch, 1):
@@ -95,37 +105,63 @@ def count_words(blocks: DataFrame) -> DataFrame:
 
 
 class Softmax:
-    """Softmax whose scores are a bias plus one weight row per hashed feature."""
+    """Softmax whose scores are the outputs' own log shares plus one weight row per hashed feature.
+
+    Weights stay within ``LARGEST``, so that no exponential overflows.
+    """
 
     def __init__(self, weights: np.ndarray):
         self.weights, self.used = weights.copy(), np.zeros(len(weights), np.float32)
         self.pace = np.ones(len(weights), np.float32)
+        self.ones = np.ones(weights.shape[1], np.float32)
 
-    def _spread(self, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        scores = bias + self.weights[rows[0]]
+    def _scores(self, bias: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        scores = self.weights.take(rows[0], axis=0)
         for feature in rows[1:]:
-            scores += self.weights[feature]
-        return scores - scores.max(axis=1, keepdims=True)
+            scores += self.weights.take(feature, axis=0)
+        scores += bias
+        return scores
 
     def log_probability(self, bias: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
-        scores = self._spread(bias, rows)
-        return scores[np.arange(len(target)), target] - np.log(np.exp(scores).sum(axis=1))
+        scores = self._scores(bias, rows)
+        own = scores[np.arange(len(target)), target]
+        return own - np.log(np.exp(scores, out=scores) @ self.ones)
 
     def learn(self, bias: np.ndarray, rows: np.ndarray, target: np.ndarray) -> None:
         """One gradient step; rows that had much gradient so far move less."""
         if not len(target):
             return
-        error = np.exp(self._spread(bias, rows))
-        error /= error.sum(axis=1, keepdims=True)
+        error = self._scores(bias, rows)
+        np.exp(error, out=error)
+        error /= (error @ self.ones)[:, None]
         error[np.arange(len(target)), target] -= 1
         for feature in rows:
-            order = np.argsort(feature, kind="stable")
-            ordered = feature[order]
-            starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-            row, gradient = ordered[starts], np.add.reduceat(error[order], starts, axis=0)
-            self.pace[row] += np.square(gradient).sum(axis=1)
-            self.weights[row] -= RATE / np.sqrt(self.pace[row])[:, None] * gradient
-            self.used[row] += np.diff(np.r_[starts, len(order)])
+            row, sizes, gradient = _sums_by_row(feature, error)
+            self.pace[row] += np.square(gradient) @ self.ones
+            moved = self.weights.take(row, axis=0) - (RATE / np.sqrt(self.pace[row]))[:, None] * gradient
+            self.weights[row] = np.clip(moved, -LARGEST, LARGEST, out=moved)
+            self.used[row] += sizes
+
+
+def _sums_by_row(feature: np.ndarray, error: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct rows, how often each occurs, and the sum of its errors."""
+    order = np.argsort(feature, kind="stable")
+    ordered = feature[order]
+    starts = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
+    sizes = np.diff(np.r_[starts, len(order)])
+    sums, several = error.take(order[starts], axis=0), sizes > 1
+    if several.any():
+        # as complex numbers, two neighbouring columns take one addition
+        pairs = error.take(order[np.repeat(several, sizes)], axis=0).view(np.complex64)
+        first = np.cumsum(sizes[several]) - sizes[several]
+        sums[several] = np.add.reduceat(pairs, first, axis=0).view(np.float32)
+    return ordered[starts], sizes, sums
+
+
+def _log_shares(mass: np.ndarray) -> np.ndarray:
+    """Logarithm of each share of the last axis; nothing counts as next to nothing."""
+    mass = np.maximum(mass, 1e-30)
+    return np.log(mass / mass.sum(axis=-1, keepdims=True)).astype(np.float32)
 
 
 class LanguageModel:
@@ -144,7 +180,7 @@ class LanguageModel:
         self.tokens, self.distinct = tokens, distinct
         self.rest = tokens - counts.sum() + SMOOTHING * (distinct - len(counts) + 1)
         mass = np.append(grid.reshape(REST, MEMBERS).sum(axis=1), self.rest)
-        self.class_bias, self.member_bias = (np.log(np.maximum(m, 1e-30)).astype(np.float32) for m in (mass, grid.reshape(REST, MEMBERS)))
+        self.class_bias, self.member_bias = _log_shares(mass), _log_shares(grid.reshape(REST, MEMBERS))
         self.weights = [np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((MEMBER_ROWS, MEMBERS), np.float32)]
 
     def batches(self, tokens: np.ndarray, words: np.ndarray) -> Iterator[tuple]:
@@ -168,8 +204,8 @@ class LanguageModel:
             group, member = np.divmod(word, MEMBERS)
             inner = np.flatnonzero(group < REST)
             rows = (hashed[:, inner] + group[inner].astype(np.uint64) * np.uint64(0x9E3779B1)) * np.uint64(0x85EBCA77) >> np.uint64(12)
-            yield ((hashed % np.uint64(CLASS_ROWS)).astype(np.int32), group, inner,
-                   (rows % np.uint64(MEMBER_ROWS)).astype(np.int32), self.member_bias[group[inner]], member[inner])
+            yield ((hashed % np.uint64(CLASS_ROWS)).astype(np.uint16), group, inner,
+                   (rows % np.uint64(MEMBER_ROWS)).astype(np.uint16), self.member_bias[group[inner]], member[inner])
 
     def log_probabilities(self, tokens: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural logarithm of each token's probability, given the counts of the block's words."""
@@ -189,8 +225,8 @@ def _improve(blocks: DataFrame, model: LanguageModel) -> None:
         layers = list(map(Softmax, model.weights))
         for batch in batches:
             for training, lengths, tokens, words in zip(*(batch.column(i) for i in range(4))):
-                lengths, tokens, words = (np.frombuffer(v.as_py(), t) for v, t in ((lengths, np.int32), (tokens, np.int32), (words, np.uint64)))
-                learned = tokens[np.repeat(np.array(training.as_py()), lengths)]
+                lengths, words = np.frombuffer(lengths.as_py(), np.int32), np.frombuffer(words.as_py(), np.uint64)
+                learned = _from_planes(tokens.as_py())[np.repeat(np.array(training.as_py()), lengths)]
                 for rows, group, inner, inner_rows, bias, member in model.batches(learned, words):
                     layers[0].learn(model.class_bias, rows, group)
                     layers[1].learn(bias, inner_rows, member)
@@ -245,8 +281,8 @@ def score_texts(docs: DataFrame, training: str, key: str = "doc_id", text: str =
     names = ["id", "training", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
-        lengths, tokens, words = (np.frombuffer(block.column(c)[0].as_py(), t)
-                                  for c, t in (("lengths", np.int32), ("tokens", np.int32), ("words", np.uint64)))
+        lengths, words = (np.frombuffer(block.column(c)[0].as_py(), t) for c, t in (("lengths", np.int32), ("words", np.uint64)))
+        tokens = _from_planes(block.column("tokens")[0].as_py())
         count = np.empty(len(words))
         count[entries.column("slot").to_numpy()] = entries.column("count").to_numpy()
         starts = np.cumsum(lengths) - lengths
