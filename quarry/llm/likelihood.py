@@ -188,24 +188,24 @@ class LanguageModel:
 
         Histories begin anew after each end, so a text's features depend on nothing else.
         """
-        at = np.searchsorted(self.hashes, words.view(np.int64))
-        known = np.append(self.hashes, 0)[at] == words.view(np.int64)
-        known &= at < len(self.hashes)
-        rank = np.where(known, np.append(self.order, 0)[at], REST * MEMBERS)
-        codes = [mix(np.append(words, END) * np.uint64(2 * k + 3)) for k in range(4)]
+        own = words.view(np.int64)
+        at = np.minimum(np.searchsorted(self.hashes, own), len(self.hashes) - 1)
+        rank = np.where(self.hashes[at] == own, self.order[at], REST * MEMBERS) if len(self.hashes) else np.full(len(own), REST * MEMBERS)
+        group_of, member_of = np.divmod(rank, MEMBERS)
+        codes = [(mix(np.append(words, END) * np.uint64(2 * k + 3)) >> np.uint64(32)).astype(np.uint32) for k in range(4)]
         last = np.r_[len(words), tokens[:-1]]
         before = np.r_[len(words), last[:-1]]
-        ended = np.append(words, END)[last] == END
+        ended = np.append(words == END, True)[last]
         before[ended] = last[ended]
         for start in range(0, len(tokens), STEP):
-            one, two = last[start:start + STEP], before[start:start + STEP]
-            hashed = np.stack([codes[0][one], codes[1][two], codes[2][one] ^ codes[3][two]]) >> np.uint64(40)
-            word = rank[tokens[start:start + STEP]]
-            group, member = np.divmod(word, MEMBERS)
+            here, one, two = (t[start:start + STEP] for t in (tokens, last, before))
+            hashed = np.stack([codes[0][one], codes[1][two], codes[2][one] ^ codes[3][two]])
+            group = group_of[here]
             inner = np.flatnonzero(group < REST)
-            rows = (hashed[:, inner] + group[inner].astype(np.uint64) * np.uint64(0x9E3779B1)) * np.uint64(0x85EBCA77) >> np.uint64(12)
-            yield ((hashed % np.uint64(CLASS_ROWS)).astype(np.uint16), group, inner,
-                   (rows % np.uint64(MEMBER_ROWS)).astype(np.uint16), self.member_bias[group[inner]], member[inner])
+            target = group[inner]
+            rows = (hashed.take(inner, axis=1) + target.astype(np.uint32) * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA77) >> np.uint32(12)
+            yield ((hashed % np.uint32(CLASS_ROWS)).astype(np.uint16), group, inner,
+                   (rows % np.uint32(MEMBER_ROWS)).astype(np.uint16), self.member_bias[target], member_of[here[inner]])
 
     def log_probabilities(self, tokens: np.ndarray, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Natural logarithm of each token's probability, given the counts of the block's words."""
