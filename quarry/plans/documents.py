@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_lines, tokens_by_whitespace
 from quarry.operators import text as text_ops
+from quarry.operators.relational import count_by, pack_struct
 from quarry.session import scratch_path
+from quarry.sources.files import scan_text, write_text
 from quarry.sources.tables import read_table
 
 
@@ -77,8 +79,8 @@ def write_text_lines(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     target = out_dir or scratch_path(spark, "text-lines")
     lines = document_lines(load_documents(spark, data_dir)).select(F.col("line").alias("value"))
-    lines.write.option("lineSep", "\n").text(target)
-    return spark.read.option("lineSep", "\n").text(target)
+    write_text(lines, target)
+    return scan_text(spark, target, line_end="\n")
 
 
 WRITE_TEXT_LINES_SQL = """
@@ -110,3 +112,23 @@ SELECT word, count(*) FILTER (WHERE lang = 'en') AS count_a, count(*) FILTER (WH
 FROM w WHERE word <> '' GROUP BY word
 HAVING count(*) FILTER (WHERE lang = 'en') > 0 AND count(*) FILTER (WHERE lang = 'fr') > 0
 """
+
+
+def neighbour_word_counts(spark: SparkSession, path: str) -> DataFrame:
+    """How often each two words follow one another on a line of the text files under ``path``.
+
+    Lines end at line feeds, words at runs of Unicode white space. ``pair`` keeps the order of the
+    text. Counts are combined within each task before pairs are shuffled.
+    """
+    words = scan_text(spark, path, line_end="\n").select(tokens_by_whitespace(F.col("value")).alias("words"))
+    pairs = words.where(F.size("words") > 1).select(F.inline(F.arrays_zip(
+        F.slice("words", 1, F.size("words") - 1).alias("first"), F.slice("words", 2, F.size("words") - 1).alias("second"))))
+    return pack_struct(count_by(pairs, ["first", "second"]), ["first", "second"], "pair").select("pair", "count")
+
+
+NEIGHBOUR_WORD_COUNTS_SQL = f"""
+WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM documents WHERE text IS NOT NULL),
+words AS (SELECT list_filter(regexp_split_to_array(line, '{_WS}'), lambda w: w <> '') AS w FROM lines),
+pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM words WHERE len(w) > 1)
+SELECT {{'first': p[1], 'second': p[2]}} AS pair, count(*) AS count FROM pairs GROUP BY ALL
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import sentiment as S
+from quarry.operators.json import json_fields
 from quarry.sources.tables import read_table
 
 # Words the capture job tracks unless told otherwise (delivery and support complaints).
@@ -33,6 +34,27 @@ def message_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.message_text(load_messages(spark, data_dir)).select("msg_id", "received_at", "text")
 
 
+def feed_payload_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fields of the JSON payloads, nested ones included, with their types and number of messages."""
+    return json_fields(load_messages(spark, data_dir), "payload", "messages")
+
+
+FEED_PAYLOAD_FIELDS_SQL = """
+WITH valid AS (SELECT row_number() OVER () AS id, CAST(payload AS JSON) AS payload FROM feed_messages
+               WHERE json_valid(payload) AND json_type(payload) = 'OBJECT'),
+fields AS (
+  SELECT id, key AS path, json_extract(payload, '$."' || key || '"') AS value
+  FROM (SELECT id, payload, unnest(json_keys(payload)) AS key FROM valid)),
+nested AS (
+  SELECT id, path || '.' || key AS path, json_extract(value, '$."' || key || '"') AS value
+  FROM (SELECT id, path, value, unnest(json_keys(value)) AS key FROM fields WHERE json_type(value) = 'OBJECT'))
+SELECT path, CASE json_type(value) WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
+                                   WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+       count(DISTINCT id) AS messages
+FROM (SELECT * FROM fields UNION ALL SELECT * FROM nested) GROUP BY ALL
+"""
+
+
 # The JSON checks of the reader, restated: valid JSON, an object, with a string "text".
 MESSAGE_TEXT_VIEW_SQL = """
 SELECT msg_id, received_at, json_extract_string(payload, '$.text') AS text

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One ``value`` row per line of the text files under ``path``."""
-    return spark.read.text(path)
+def scan_text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """One ``value`` row per line of the text files under ``path``.
+
+    Lines end at line feeds and carriage returns alike, or only at ``line_end`` if given.
+    """
+    return (spark.read.option("lineSep", line_end) if line_end else spark.read).text(path)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
@@ -31,8 +34,8 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def scan_csv_positional(spark: SparkSession, path: str, names: Sequence[str],
                         sep: str = ",", schema: T.StructType | str | None = None) -> DataFrame:
-    """Headerless CSV whose columns are named by position."""
-    reader = spark.read.option("header", False).option("sep", sep)
+    """Headerless CSV whose columns are named by position; quotes inside quoted fields are doubled."""
+    reader = spark.read.options(header=False, sep=sep, escape='"')
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path).toDF(*names)
 
@@ -104,7 +107,7 @@ def random_number_lines(spark: SparkSession, lines: int, per_line: int = 10, lo:
 
 def write_text(df: DataFrame, path: str, col: str = "value", mode: str = "errorifexists") -> None:
     """Save one string column as a folder of UTF-8 text files, one line per row."""
-    df.select(F.col(col).cast("string").alias("value")).write.mode(mode).text(path)
+    df.select(F.col(col).cast("string").alias("value")).write.mode(mode).option("lineSep", "\n").text(path)
 
 
 def sql_over(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 and running sentiment counts.
 
 Word counts extract and split texts with column expressions and keep one count per key in the
-state store. Sentiment is scored per micro-batch, whose label counts are published and added up.
+state store. Sentiment is scored per micro-batch and added to the totals that the batch before left.
 """
 
 from __future__ import annotations
@@ -57,19 +57,22 @@ def windowed_word_counts(messages: DataFrame, size: str = "10 minutes", slide: s
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
 
 
-def sentiment_counts(messages: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Messages and summed polarity per sentiment label of one micro-batch.
+def sentiment_totals(previous: DataFrame | None, messages: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Messages and summed polarity per sentiment label up to and including one micro-batch.
 
-    Scoring joins with the lexicon and regroups each message, so it runs on the static frame of a
-    micro-batch: pass it as the ``transform`` of ``sink_batches`` over ``feed_stream`` in append
-    mode. A replayed batch replaces its earlier counts.
+    ``changed`` marks the labels whose totals the batch changed: those are what the trigger has to
+    publish. Scoring joins with the lexicon and regroups each message, so it runs on the static frame
+    of a micro-batch: pass it, with the lexicon filled in, as the ``advance`` of ``sink_running``.
     """
     texts = S.message_text(messages)
     scored = S.score_messages(S.translate_terms(texts, lexicon), lexicon)
-    return scored.groupBy("label").agg(F.count(F.lit(1)).alias("messages"), F.sum("polarity").alias("polarity"))
+    news = scored.select("label", F.lit(1).cast("long").alias("messages"), "polarity", F.lit(True).alias("changed"))
+    if previous is not None:
+        news = news.unionByName(previous.withColumn("changed", F.lit(False)))
+    return news.groupBy("label").agg(F.sum("messages").alias("messages"), F.sum("polarity").alias("polarity"),
+                                     F.bool_or("changed").alias("changed"))
 
 
-def sentiment_summary(published: DataFrame) -> DataFrame:
-    """Messages and mean polarity per label over all micro-batches published so far."""
-    return published.groupBy("label").agg(F.sum("messages").alias("messages"),
-                                          (F.sum("polarity") / F.sum("messages")).alias("mean_polarity"))
+def sentiment_summary(totals: DataFrame) -> DataFrame:
+    """Messages and mean polarity per label."""
+    return totals.select("label", "messages", (F.col("polarity") / F.col("messages")).alias("mean_polarity"))

@@ -12,7 +12,7 @@ are done. ``final_state`` then reads the latest published state back as a table:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +62,26 @@ def sink_batches(df: DataFrame, out_dir: str, checkpoint: str, mode: str,
     return w.start()
 
 
+def sink_running(df: DataFrame, out_dir: str, checkpoint: str, advance: Callable[[DataFrame | None, DataFrame], DataFrame],
+                 mode: str = "append", trigger: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Keep a whole table up to date: each micro-batch writes ``advance(previous, batch)`` to ``out_dir/batch_id=N``.
+
+    ``previous`` is the table of the batch before, or None at the start. A replayed batch reads that
+    same table again and replaces only its own folder, so it arrives at the same result. Read the
+    latest table with ``final_state(..., "complete")``.
+    """
+    folder = out_dir.rstrip("/")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        previous = batch.sparkSession.read.parquet(f"{folder}/batch_id={batch_id - 1}") if batch_id else None
+        advance(previous, batch).write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+
+    w = df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(write).trigger(**_trigger_kwargs(trigger))
+    if name:
+        w = w.queryName(name)
+    return w.start()
+
+
 def final_state(spark: SparkSession, out_dir: str, mode: str, keys: Sequence[str] = ()) -> DataFrame:
     """The result a ``sink_batches`` query has published so far, as one table."""
     published = spark.read.parquet(out_dir)

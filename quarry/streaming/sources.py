@@ -21,15 +21,19 @@ def _reader(spark: SparkSession, schema, files_per_trigger: int | None, glob: st
     return r
 
 
-def stream_text(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Lines of text files as they arrive (``value`` column)."""
-    return _reader(spark, None, files_per_trigger, None).text(path)
+def stream_text(spark: SparkSession, path: str, files_per_trigger: int | None = 1, line_end: str | None = None) -> DataFrame:
+    """Lines of text files as they arrive (``value`` column, and one per ``column=value`` folder).
+
+    Lines end at line feeds and carriage returns alike, or only at ``line_end`` if given.
+    """
+    reader = _reader(spark, None, files_per_trigger, None)
+    return (reader.option("lineSep", line_end) if line_end else reader).text(path)
 
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
                files_per_trigger: int | None = 1) -> DataFrame:
-    """CSV files with a header row and the given delimiter."""
-    return _reader(spark, schema, files_per_trigger, None).option("header", True).option("sep", sep).csv(path)
+    """CSV files with a header row and the given delimiter; quotes inside quoted fields are doubled."""
+    return _reader(spark, schema, files_per_trigger, None).options(header=True, sep=sep, escape='"').csv(path)
 
 
 def stream_json(spark: SparkSession, path: str, schema: T.StructType | str,

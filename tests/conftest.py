@@ -8,7 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 TABLES = [
     "access_logs", "quotes", "patients", "shoppers", "passengers", "flowers", "ratings", "staff",
@@ -59,6 +59,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if isinstance(v, (Row, dict)):  # a struct
+        return tuple(_norm(x) for x in (v.values() if isinstance(v, dict) else v))
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"

@@ -331,3 +331,24 @@ def test_scaled_series_correlates_perfectly(spark):
     df = spark.createDataFrame([(i, float(v), float(v) * 0.25) for i, v in enumerate([3, 1, 4, 1, 5, 9, 2, 6, 5, 3])],
                                "k int, x double, y double")
     assert math.isclose(stats.correlation(df, "x", "y").collect()[0].corr, 1.0)
+
+
+def test_fields_of_json_of_unknown_shape(spark):
+    from quarry.operators.json import json_fields
+    payloads = [' {"a": 1, "b": {"c": [{"d": 1}], " e": null}} ', '{"b": {"c": "x"}, "a": 1e400}', '{"a": true}', '{"a": true}',
+                '{"x.y": "s", "x": {"y": "t"}}', '{"n": ' + "9" * 5000 + "}", "{}",
+                None, "", "[1]", "1", '{"a": 1} {"a": 1}', '{"a": NaN}', '{"a": ', "{'a': 1}", '{"a": "\n"}', '{"a":' * 200_000]
+    found = json_fields(spark.createDataFrame([(p, 1) for p in payloads], "payload string, n int"), "payload").collect()
+    assert {(r.path, r.json_type): r["rows"] for r in found} == {
+        ("a", "number"): 2, ("a", "boolean"): 2, ("b", "object"): 2, ("b.c", "array"): 1, ("b.c", "string"): 1, ("b. e", "null"): 1,
+        ("x.y", "string"): 1, ("x", "object"): 1, ("n", "number"): 1}
+    assert json_fields(spark.createDataFrame([], "payload string"), "payload").count() == 0
+
+
+def test_neighbour_words_stay_on_their_line(spark, tmp_path):
+    from quarry.plans.documents import neighbour_word_counts
+    from quarry.sources.files import write_text
+    texts = ["a a a\nb", "a  b\r c\n\n  ", "", "lone", "b a " * 3]
+    write_text(spark.createDataFrame([(t,) for t in texts], "value string"), str(tmp_path / "texts"))
+    found = {(r.pair.first, r.pair.second): r["count"] for r in neighbour_word_counts(spark, str(tmp_path / "texts")).collect()}
+    assert found == {("a", "a"): 2, ("a", "b"): 3, ("b", "c"): 1, ("b", "a"): 3}

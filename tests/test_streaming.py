@@ -1,5 +1,6 @@
 """Streaming sources and jobs on small files written by the tests: streams equal batch."""
 
+from datetime import datetime
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -100,17 +101,66 @@ def test_windowed_counts_with_lateness_bound(spark, tmp_path):
     assert got == {("a", 2), ("b", 1)}
 
 
-def test_sentiment_stream_with_a_large_lexicon(spark, tmp_path):
+def test_each_trigger_publishes_running_sentiment_totals(spark, tmp_path):
     from quarry.streaming import feed
-    from quarry.streaming.sinks import final_state, run_until_done, sink_batches
+    from quarry.streaming.sinks import final_state, run_until_done, sink_running
     from tests.test_operators import large_lexicon
-    # made-up messages in two files, so in two micro-batches
-    for word in ("xaaaaa", "xaaaab"):
-        (spark.sql(f"""SELECT 1L AS msg_id, TIMESTAMP'2024-03-01 10:00:00' AS received_at, '{{"text": "{word}"}}' AS payload""")
-         .coalesce(1).write.mode("append").parquet(str(tmp_path / "in")))
     lexicon = large_lexicon(spark)
-    stream = feed.feed_stream(spark, str(tmp_path / "in"))
-    run_until_done(sink_batches(stream, str(tmp_path / "out"), str(tmp_path / "state"), "append",
-                                transform=lambda batch: feed.sentiment_counts(batch, lexicon)))
-    total = feed.sentiment_summary(final_state(spark, str(tmp_path / "out"), "append"))
-    assert sorted(tuple(r) for r in total.collect()) == [("negativo", 1, -0.5), ("positivo", 1, 0.5)]
+    source, out, state = (str(tmp_path / name) for name in ("in", "out", "state"))
+
+    def deliver(*words):
+        """Made-up messages in a new file, and the totals the stream then publishes."""
+        rows = [(1, datetime(2024, 3, 1), f'{{"text": "{w}"}}') for w in words] + [(2, datetime(2024, 3, 1), '{"text": ')]
+        spark.createDataFrame(rows, feed.FEED_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+        stream = feed.feed_stream(spark, source)
+        run_until_done(sink_running(stream, out, state, lambda before, batch: feed.sentiment_totals(before, batch, lexicon)))
+        last = final_state(spark, out, "complete")
+        assert {r.label: r.mean_polarity for r in feed.sentiment_summary(last).collect()}.keys() == {r.label for r in last.collect()}
+        return {r.label: (r.messages, r.polarity) for r in last.where("changed").collect()}
+
+    assert deliver("xaaaaa") == {"positivo": (1, 0.5)}
+    assert deliver("xaaaab", "xaaaaa") == {"negativo": (1, -0.5), "positivo": (2, 1.0)}
+    assert deliver("xaaaab") == {"negativo": (2, -1.0)}
+    replayed = feed.sentiment_totals(spark.read.parquet(f"{out}/batch_id=1"), feed_batch(spark, "xaaaab"), lexicon)
+    assert {(r.label, r.messages) for r in replayed.where("changed").collect()} == {("negativo", 2)}
+
+
+def feed_batch(spark, word):
+    return spark.createDataFrame([(1, datetime(2024, 3, 1), f'{{"text": "{word}"}}')], "msg_id long, received_at timestamp, payload string")
+
+
+def test_a_word_that_was_rare_enters_the_ranking_with_its_full_count(spark, tmp_path):
+    from quarry.streaming import files as jobs
+    from quarry.streaming.sinks import final_state, run_until_done, sink_running
+    source, out, state = (tmp_path / name for name in ("in", "out", "state"))
+    batches = {"lang=en": ["a a a b b late", "b  late", "late late\rx late c"], "lang=pt": ["um", "um dois", "dois dois"]}
+    expected = {}
+    for step in range(3):
+        for folder, lines in batches.items():
+            (source / folder).mkdir(parents=True, exist_ok=True)
+            (source / folder / f"{step}.txt").write_text(lines[step] + "\n", newline="")
+            for word in lines[step].split(" "):
+                key = (folder[5:], word)
+                expected[key] = expected.get(key, 0) + 1
+        counts = jobs.word_counts_by_language(sources.stream_text(spark, str(source), line_end="\n"))
+        run_until_done(sink_running(counts, str(out), str(state), lambda before, batch: jobs.top_words(before, batch, k=2), "update"))
+        found = {(r.lang, r.rank, r.word, r["count"]) for r in final_state(spark, str(out), "complete").collect()}
+        best = {lang: sorted((-n, w) for (own, w), n in expected.items() if own == lang)[:2] for lang in ("en", "pt")}
+        assert found == {(lang, i + 1, w, -n) for lang, top in best.items() for i, (n, w) in enumerate(top)}
+
+
+def test_a_late_file_adds_volume_but_never_an_older_price(spark, tmp_path):
+    from quarry.streaming import files as jobs
+    from quarry.streaming.sinks import final_state, run_until_done, sink_batches
+    source, out, state = (tmp_path / name for name in ("in", "out", "state"))
+    source.mkdir()
+    files = ['2024-01-05,9.5,10,"A, ""B"" "\n2024-01-05,9.5,10,"A, ""B"" "\n2024-01-02,1,,NV\n', '2024-01-03,7,5,"A, ""B"" "\n', '2024-01-09,8,,"A, ""B"" "\n']
+    prices = []
+    for step, rows in enumerate(files):
+        (source / f"{step}.csv").write_text(f"date,close,volume,name\n{rows}")
+        bars = sources.stream_csv(spark, str(source), "date date, close double, volume long, name string")
+        run_until_done(sink_batches(jobs.latest_quotes(bars), str(out), str(state), "update"))
+        latest = {r.name: (str(r.last_date), r.last_close, r.total_volume) for r in final_state(spark, str(out), "update", ["name"]).collect()}
+        assert latest["NV"] == ("2024-01-02", 1.0, None)
+        prices.append(latest['A, "B" '])
+    assert prices == [("2024-01-05", 9.5, 20), ("2024-01-05", 9.5, 25), ("2024-01-09", 8.0, 25)]
