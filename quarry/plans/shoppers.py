@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.models.cluster import kmeans_segments, segment_profile
+from quarry.models.cluster import compare_segmentations, in_segments, kmeans_segments, segment_profile
 from quarry.operators import stats
 from quarry.plans.patients import _quartile_sql
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 NUMERIC = ["age", "annual_income_k", "spending_score"]
@@ -152,6 +153,18 @@ def shopper_segment_profile(spark: SparkSession, data_dir: str, k: int = 5, seed
         "segment", "rows", "mean_score", "mean_income", "sd_score", "sd_income")
 
 
+def shopper_segment_choice(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Cost and silhouette of 2 to 10 segments; the best segmentation is saved per shopper.
+
+    The segments go to ``target``, by default a new folder below the session's checkpoint root.
+    """
+    shoppers = load_shoppers(spark, data_dir)
+    report, best = compare_segmentations(shoppers, SEGMENT_FEATURES, range(2, 11))
+    if best:
+        in_segments(shoppers, SEGMENT_FEATURES, best).select("customer_id", "segment").write.parquet(target or scratch_path(spark, "segments"))
+    return report
+
+
 def shopper_segmentation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole customer job in one run: one row per step, its result as JSON text."""
     answers = [

@@ -22,7 +22,7 @@ QUERIES = [
     (documents, "line_lengths", False), (documents, "write_text_lines", False),
     (documents, "common_words_by_language", False),
     (ratings, "rating_split", False),
-    (feed, "message_text", False), (feed, "track_messages", False), (feed, "fold_accents", False),
+    (feed, "message_text", False), (feed, "feed_payload_fields", False), (feed, "track_messages", False), (feed, "fold_accents", False),
     (feed, "translate_terms", False), (feed, "message_sentiment", False),
 ]
 

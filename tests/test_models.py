@@ -137,3 +137,50 @@ def test_top_users_per_item_laws(spark, sf_small):
         all_scores = sorted((float(factors[("user", u)] @ factors[("item", item)]) for u in users), reverse=True)
         for r, want in zip(recs, all_scores):
             assert math.isclose(r.score, want, rel_tol=1e-6, abs_tol=1e-6)
+
+
+def _plain_silhouette(points, segments):
+    def mean_to(i, others):
+        return sum(sum((a - b) ** 2 for a, b in zip(points[i], points[j])) for j in others) / len(others)
+
+    total = 0.0
+    for i, own in enumerate(segments):
+        groups = {s: [j for j, t in enumerate(segments) if t == s and j != i] for s in set(segments)}
+        if groups[own]:
+            a, b = mean_to(i, groups[own]), min(mean_to(i, g) for s, g in groups.items() if s != own)
+            total += (b - a) / max(a, b)
+    return total / len(points)
+
+
+def test_segment_choice_matches_all_pairs(spark, tmp_path):
+    import random
+
+    from quarry.plans.shoppers import shopper_segment_choice
+    rng = random.Random(4)
+    points = [(rng.choice([10, 50, 90]) + rng.randint(-6, 6), rng.choice([20, 80]) + rng.randint(-6, 6)) for _ in range(150)]
+    points += points[:20] + [(50, 400)]
+    rows = [(i, *p) for i, p in enumerate(points)] + [(900, None, 5), (901, 5, None)]
+    spark.createDataFrame(rows, "customer_id long, spending_score int, annual_income_k int").write.parquet(str(tmp_path / "shoppers.parquet"))
+    report = shopper_segment_choice(spark, str(tmp_path), str(tmp_path / "best")).collect()
+    assert [r.k for r in report] == list(range(2, 11)) and {r.rows for r in report} == {len(points)}
+    best = [r for r in report if r.best]
+    assert len(best) == 1 and best[0].silhouette == max(r.silhouette for r in report)
+    segment = dict(spark.read.parquet(str(tmp_path / "best")).collect())
+    segments = [segment[i] for i in range(len(points))]
+    assert len(segment) == len(points) and len(set(segments)) == best[0].k
+    assert abs(best[0].silhouette - _plain_silhouette(points, segments)) < 1e-9
+    groups = [[p for p, s in zip(points, segments) if s == t] for t in set(segments)]
+    centres = [tuple(sum(x) / len(g) for x in zip(*g)) for g in groups]
+    distances = [[sum((a - b) ** 2 for a, b in zip(p, c)) for c in centres] for g in groups for p in g]
+    own = [i for i, g in enumerate(groups) for _ in g]
+    assert all(d[i] <= min(d) + 1e-9 for d, i in zip(distances, own))
+    assert abs(best[0].cost - sum(d[i] for d, i in zip(distances, own))) < 1e-6
+
+
+def test_fewer_points_than_segments(spark):
+    from quarry.models.cluster import compare_segmentations, kmeans_segments
+    few = spark.createDataFrame([(1.0, 1.0), (1.0, 1.0), (5.0, 5.0), (9.0, None)], "x double, y double")
+    assert [(r.k, r.rows, r.cost, r.silhouette, r.best) for r in compare_segmentations(few, ["x", "y"], range(2, 5))[0].collect()] \
+        == [(2, 3, 0.0, 2 / 3, True)]
+    assert kmeans_segments(few, ["x", "y"], k=5).select("segment").distinct().count() == 2
+    assert compare_segmentations(few.limit(0), ["x", "y"], [2])[0].count() == kmeans_segments(few.limit(0), ["x", "y"]).count() == 0
