@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.hashing import hash_split
 from quarry.models import recommend
+from quarry.operators.relational import join_on_keys
+from quarry.sources.files import scan_ratings
 from quarry.sources.tables import content_key, read_table
 
 _MODELS: dict[tuple, object] = {}
@@ -96,3 +98,30 @@ def latent_factors(spark: SparkSession, data_dir: str, rank: int = 10, iteration
     """The fitted user and item factor vectors."""
     model, _ = _fitted(spark, data_dir, rank, iterations, train_share)
     return recommend.latent_factors(model)
+
+
+def film_recommendation_report(spark: SparkSession, path: str, target: str, k: int = 5, rank: int = 10, iterations: int = 50,
+                               train_share: float = 0.7) -> DataFrame:
+    """The whole film job over tab-separated rating files: one fit, its test and what it recommends.
+
+    Saves ``items_per_user``, ``users_per_item``, ``user_factors`` and ``item_factors`` as tables below
+    ``target``, which must not exist yet. Each test line is compared with the prediction for its user and
+    item; lines whose user or item is not in the training part have none.
+    """
+    split = split_ratings(scan_ratings(spark, path), train_share)
+    train, test = (split.where(F.col("split") == side).select("user_id", "item_id", "rating") for side in ("train", "test"))
+    model = recommend.fit_recommender(train, rank=rank, iterations=iterations)
+    tables = {"items_per_user": recommend.recommend_items(model, k), "users_per_item": recommend.recommend_users(model, k),
+              "user_factors": model.users, "item_factors": model.items}
+    saved = {}
+    for name, table in tables.items():
+        table.write.parquet(f"{target}/{name}")
+        saved[name] = spark.read.parquet(f"{target}/{name}").agg(F.count(F.lit(1))).scalar()
+    predicted = recommend.predict_ratings(model, test.select("user_id", "item_id").distinct())
+    errors = join_on_keys(test, predicted, ["user_id", "item_id"]).agg(
+        F.count(F.lit(1)).alias("scored_rows"), F.avg(F.pow(F.col("rating") - F.col("prediction"), 2)).alias("mse"))
+    sizes = split.agg(F.count(F.lit(1)).alias("ratings"), F.count_if(F.col("split") == "train").alias("train_rows"),
+                      F.count_if(F.col("split") == "test").alias("test_rows"))
+    return sizes.select("*", saved["user_factors"].alias("users"), saved["item_factors"].alias("items"),
+                        errors.select("scored_rows").scalar().alias("scored_rows"), errors.select("mse").scalar().alias("mse"),
+                        saved["items_per_user"].alias("user_picks"), saved["users_per_item"].alias("item_picks"))

@@ -105,22 +105,45 @@ def test_recommender_laws(spark, sf_small):
         assert len({r.item_id for r in recs}) == len(recs)
 
 
-def test_blockwise_top_k_equals_all_pairs(spark, sf_small):
+def test_top_k_equals_all_pairs_and_skips_blocks(spark):
     from quarry.models import recommend
-    model, _ = ratings._fitted(spark, sf_small, 10, 10, 0.7)
-    ours = recommend.top_k_by_dot_product(model.userFactors, model.itemFactors, 5, "user_id", "item_id",
-                                          block_rows=7).collect()
-    spark_recs = model.recommendForAllUsers(5).collect()
-    want = {r.user_id: [x.rating for x in r.recommendations] for r in spark_recs}
-    got = {}
-    for r in ours:
-        got.setdefault(r.user_id, []).append((r["rank"], r.score))
-    assert set(got) == set(want)
-    for u, recs in got.items():
-        scores = [s for _, s in sorted(recs)]
-        assert len(scores) == len(want[u])
-        for a, b in zip(scores, want[u]):
-            assert math.isclose(a, b, rel_tol=1e-4, abs_tol=1e-4)
+    rng = np.random.default_rng(2)
+    users = rng.normal(1, 0.4, (60, 4))
+    items = rng.normal(1, 0.4, (400, 4)) * rng.pareto(1.5, (400, 1))
+    items[7] = items[8]
+    users[3] *= -1
+    ids = [2 ** 40 + 3 * i for i in range(400)]
+    asked = spark.createDataFrame([(i, u.tolist()) for i, u in enumerate(users)], "id long, features array<double>")
+    offered = spark.createDataFrame([(i, v.tolist()) for i, v in zip(ids, items)], "id long, features array<double>")
+    found = {(r.u, r["rank"]): (r.i, r.score) for r in recommend.top_k_by_dot_product(asked, offered, 5, "u", "i", block_rows=20).collect()}
+    assert len(found) == 300
+    for u, scores in enumerate(users @ items.T):
+        order = sorted(range(400), key=lambda j: (-round(scores[j], 9), ids[j]))[:5]
+        assert [found[u, k + 1][0] for k in range(5)] == [ids[j] for j in order]
+        assert np.allclose([found[u, k + 1][1] for k in range(5)], scores[order])
+    later = recommend.first_matches(asked, recommend.by_length(offered, 20), 5).agg(F.sum("more")).first()[0]
+    assert later < 0.2 * 60 * 19
+
+
+def test_film_report_with_large_ids(spark, tmp_path):
+    from quarry.sources.files import scan_ratings
+    rng = np.random.default_rng(5)
+    lines = [(2 ** 45 + u, 10 ** 15 + i, float(1 + (u + i) % 5), 0) for u in range(40) for i in range(30) if rng.random() < 0.6]
+    lines += lines[:50]
+    frame = spark.createDataFrame(lines, "user_id long, item_id long, rating double, rated_at long")
+    frame.write.option("sep", "\t").csv(str(tmp_path / "lines"))
+    assert scan_ratings(spark, str(tmp_path / "lines")).count() == len(lines)
+    report = ratings.film_recommendation_report(spark, str(tmp_path / "lines"), str(tmp_path / "out"), iterations=10).first()
+    split = ratings.split_ratings(frame)
+    train = split.where("split = 'train'")
+    assert (report.ratings, report.train_rows) == (len(lines), train.count())
+    assert report.test_rows == len(lines) - report.train_rows and 0 < report.scored_rows <= report.test_rows
+    assert (report.users, report.items) == train.agg(F.count_distinct("user_id"), F.count_distinct("item_id")).first()
+    assert (report.user_picks, report.item_picks) == (5 * report.users, 5 * report.items)
+    factors = {name: dict(spark.read.parquet(str(tmp_path / "out" / name)).collect()) for name in ("user_factors", "item_factors")}
+    errors = [(r.rating - np.dot(factors["user_factors"][r.user_id], factors["item_factors"][r.item_id])) ** 2
+              for r in split.where("split = 'test'").collect() if r.user_id in factors["user_factors"] and r.item_id in factors["item_factors"]]
+    assert len(errors) == report.scored_rows and math.isclose(report.mse, np.mean(errors), rel_tol=1e-6)
 
 
 def test_top_users_per_item_laws(spark, sf_small):
