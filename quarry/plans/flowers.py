@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import hash_split
 from quarry.models import classify
 from quarry.models.features import assemble_features, category_indexes, scale_min_max
+from quarry.operators.relational import count_by
+from quarry.operators.stats import describe
+from quarry.sources.files import scan_csv_positional
 from quarry.sources.tables import read_table
 
 FEATURES = ["sep_len", "sep_wid", "pet_len", "pet_wid"]
@@ -103,3 +106,35 @@ def flower_svm_two_class(spark: SparkSession, data_dir: str, train_share: float
     train_rows = data.where(F.col("split") == "train").agg(F.count(F.lit(1))).scalar()
     return metrics.select(train_rows.alias("train_rows"), F.col("rows").alias("test_rows"),
                           F.col("error_rate").alias("test_error"))
+
+
+# Fields of a headerless measurement file, in order.
+MEASUREMENT_SCHEMA = "flower_id bigint, sep_len double, sep_wid double, pet_len double, pet_wid double, label string"
+
+
+def flower_classifier_report(spark: SparkSession, path: str, target: str, train_share: float = 0.7,
+                             view: str = "flower_measurements") -> DataFrame:
+    """The whole flower job over headerless comma-separated files: which classes two models confuse.
+
+    A tree and a ten-tree forest learn the label from the four measurements of the same train rows. The
+    result counts test rows per model, label and predicted label, as the texts of the file. Lines without
+    a measurement or label are left out. SQL can query the loaded lines as ``view``; summary statistics of
+    the measurements are saved in ``target``, which must not exist yet.
+    """
+    names = [part.split()[0] for part in MEASUREMENT_SCHEMA.split(", ")]
+    lines = scan_csv_positional(spark, path, names, schema=MEASUREMENT_SCHEMA)
+    lines.createOrReplaceTempView(view)
+    describe(lines, FEATURES).write.parquet(target)
+    usable = assemble_features(_complete(lines, FEATURES + ["label"]), FEATURES).withColumn("split", hash_split(F.col("flower_id"), train_share))
+    train, test = (usable.where(F.col("split") == side) for side in ("train", "test"))
+    indexer = StringIndexer(inputCol="label", outputCol="label_index", stringOrderType="frequencyDesc").fit(train)
+    indexed = indexer.transform(train).persist()
+    try:
+        models = {"tree": classify.decision_tree(indexed, "features", "label_index"),
+                  "forest": classify.random_forest(indexed, "features", "label_index", trees=10)}
+    finally:
+        indexed.unpersist()
+    labels = F.array(*map(F.lit, indexer.labels))
+    scored = [model.transform(test).select(F.lit(name).alias("model"), "label", F.get(labels, F.col("prediction").cast("int")).alias("predicted"))
+              for name, model in models.items()]
+    return count_by(scored[0].union(scored[1]), ["model", "label", "predicted"], name="rows")

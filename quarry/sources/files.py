@@ -34,8 +34,11 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def scan_csv_positional(spark: SparkSession, path: str, names: Sequence[str],
                         sep: str = ",", schema: T.StructType | str | None = None) -> DataFrame:
-    """Headerless CSV whose columns are named by position; quotes inside quoted fields are doubled."""
-    reader = spark.read.options(header=False, sep=sep, escape='"')
+    """Headerless CSV whose columns are named by position; quotes inside quoted fields are doubled.
+
+    A field without any character is NULL, a quoted one (``""``) the empty text.
+    """
+    reader = spark.read.options(header=False, sep=sep, escape='"', nullValue="\0")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path).toDF(*names)
 

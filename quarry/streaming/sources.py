@@ -32,8 +32,11 @@ def stream_text(spark: SparkSession, path: str, files_per_trigger: int | None =
 
 def stream_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep: str = ",",
                files_per_trigger: int | None = 1) -> DataFrame:
-    """CSV files with a header row and the given delimiter; quotes inside quoted fields are doubled."""
-    return _reader(spark, schema, files_per_trigger, None).options(header=True, sep=sep, escape='"').csv(path)
+    """CSV files with a header row and the given delimiter; quotes inside quoted fields are doubled.
+
+    A field without any character is NULL, a quoted one (``""``) the empty text.
+    """
+    return _reader(spark, schema, files_per_trigger, None).options(header=True, sep=sep, escape='"', nullValue="\0").csv(path)
 
 
 def stream_json(spark: SparkSession, path: str, schema: T.StructType | str,

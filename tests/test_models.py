@@ -207,3 +207,22 @@ def test_fewer_points_than_segments(spark):
         == [(2, 3, 0.0, 2 / 3, True)]
     assert kmeans_segments(few, ["x", "y"], k=5).select("segment").distinct().count() == 2
     assert compare_segmentations(few.limit(0), ["x", "y"], [2])[0].count() == kmeans_segments(few.limit(0), ["x", "y"]).count() == 0
+
+
+def test_flower_report_counts_each_test_line_once_per_model(spark, tmp_path):
+    from collections import Counter
+
+    from quarry.plans import flowers
+    kinds = {0: ' a, "x" ', 1: "", 2: "b"}
+    rows = [(i, 1.0 + i % 3 + i % 7 / 20, 2.0, float(i % 3), 0.5, kinds[i % 3]) for i in range(600)]
+    rows += [(1000, None, 1.0, 1.0, 1.0, "b"), (1001, 1.0, 1.0, 1.0, 1.0, None)]
+    frame = spark.createDataFrame(rows, flowers.MEASUREMENT_SCHEMA)
+    frame.write.options(escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(str(tmp_path / "in"))
+    report = flowers.flower_classifier_report(spark, str(tmp_path / "in"), str(tmp_path / "statistics")).collect()
+    sides = frame.where("sep_len IS NOT NULL AND label IS NOT NULL").select("label", flowers.hash_split(F.col("flower_id"), 0.7).alias("split"))
+    test = Counter(r.label for r in sides.where("split = 'test'").collect())
+    for model in ("tree", "forest"):
+        found = [r for r in report if r.model == model]
+        assert {r.label: r["rows"] for r in found if r.label == r.predicted} == dict(test) and len(found) == len(test)
+    assert sorted(map(tuple, spark.table("flower_measurements").collect()), key=repr) == sorted(rows, key=repr)
+    assert spark.read.parquet(str(tmp_path / "statistics")).where("column_name = 'sep_len'").first().n == 601
