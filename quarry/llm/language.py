@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 import numpy as np
@@ -14,7 +13,11 @@ from quarry.llm.frames import balanced_sample
 
 WINDOW = 256
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+
+
+def has_letters(text: str | None) -> bool:
+    """Whether any character is a letter; signs for numbers such as ½ are none."""
+    return any(map(str.isalpha, text or ""))
 
 
 def windows(text: str, length: int = WINDOW) -> np.ndarray:
@@ -32,7 +35,7 @@ class LanguageModel:
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Most probable language and its probability; windows vote with their mean log-probability."""
-        known = [i for i, t in enumerate(texts) if t and self.languages and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and has_letters(t)]
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         if known:
             parts = [windows(texts[i]) for i in known]
@@ -62,7 +65,7 @@ def train_language_model(labelled: DataFrame, key: str = "doc_id", text: str = "
         for batch in batches:
             found, names = [], []
             for t, name in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if t and LETTER.search(t):
+                if has_letters(t):
                     rows = windows(t)
                     for i in np.unique(np.linspace(0, len(rows) - 1, windows_per_text).astype(int)):
                         found.append(rows[i].tobytes())
