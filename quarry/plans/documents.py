@@ -8,7 +8,7 @@ empty token) is reduced to one partial count per task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_lines, tokens_by_whitespace
@@ -132,3 +132,42 @@ words AS (SELECT list_filter(regexp_split_to_array(line, '{_WS}'), lambda w: w <
 pairs AS (SELECT unnest(list_zip(w[:-2], w[2:])) AS p FROM words WHERE len(w) > 1)
 SELECT {{'first': p[1], 'second': p[2]}} AS pair, count(*) AS count FROM pairs GROUP BY ALL
 """
+
+
+def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` words that set each text apart from the others in its language.
+
+    A word's score is its count in the text times the logarithm of how rare texts with it are in the
+    language (texts without a language are a group of their own). Words are runs of letters in the
+    lower-cased text. Words that all texts of the group have score 0 and are left out; ties are in
+    code-point order.
+
+    Words are counted per text before anything is joined. A word that most texts share is a hot key of
+    the join with the number of its texts, which Spark splits; the window per text holds its
+    different words only.
+    """
+    docs = load_documents(spark, data_dir).where(F.col("text").isNotNull()).select(
+        "doc_id", F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("group"), F.lower("text").alias("text"))
+    sizes = docs.where(F.col("text").rlike(r"\p{L}")).groupBy("group").agg(F.count(F.lit(1)).alias("texts"))
+    words = docs.select("doc_id", "group", F.explode(F.split("text", r"\P{L}+")).alias("word")).where(F.col("word") != "")
+    counts = words.groupBy("doc_id", "group", "word").agg(F.count(F.lit(1)).alias("count"))
+    spread = counts.groupBy("group", "word").agg(F.count(F.lit(1)).alias("having")).join(sizes, "group")
+    rarity = spread.where(F.col("having") < F.col("texts")).select(
+        "group", "word", F.ln(F.col("texts") / F.col("having")).alias("rarity"))
+    scored = counts.join(rarity, ["group", "word"]).select(
+        "doc_id", "word", "count", F.round(F.col("count") * F.col("rarity"), 6).alias("score")).where(F.col("score") > 0)
+    best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
+    return scored.select("doc_id", F.row_number().over(best).alias("rank"), "word", "count", "score").where(F.col("rank") <= k)
+
+
+DOCUMENT_KEYWORDS_SQL = r"""
+WITH words AS (SELECT doc_id, lang, unnest(regexp_extract_all(lower(text), '\p{L}+')) AS word FROM documents),
+counts AS (SELECT doc_id, lang, word, count(*) AS count FROM words GROUP BY ALL),
+sizes AS (SELECT lang, count(DISTINCT doc_id) AS texts FROM words GROUP BY lang),
+spread AS (SELECT lang, word, count(*) AS having_it FROM counts GROUP BY ALL),
+scored AS (SELECT doc_id, c.word, count, round(count * ln(texts / having_it), 6) AS score
+           FROM counts c JOIN spread s ON s.word = c.word AND s.lang IS NOT DISTINCT FROM c.lang
+           JOIN sizes z ON z.lang IS NOT DISTINCT FROM c.lang)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, word) AS INTEGER) AS rank, word, count, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10
+"""

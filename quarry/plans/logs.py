@@ -7,11 +7,12 @@ partial row per task before the shuffle and never concentrates raw rows in one t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
 from quarry.sources.tables import read_table
+from quarry.streaming.logs import parse_event_time
 
 
 def load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,3 +94,48 @@ FROM access_logs
 UNION ALL SELECT 'host', NULL, * FROM hosts
 UNION ALL SELECT 'heaviest', * FROM heaviest
 """
+
+
+def log_visits(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Client visits: runs of one host's lines that are at most ``gap_minutes`` apart.
+
+    Lines without a host or a readable time are left out. ``failed`` counts replies of 400 and above;
+    ``first_request`` is the smallest request at the first moment of the visit.
+
+    Lines of a host within the same ``gap_minutes`` of the clock always share a visit, so they are summed
+    up first, partly before the shuffle. What a host's window then has to order is one row per such
+    interval: a crawler that sends a third of all lines has no more of them than any other busy host.
+    """
+    gap = gap_minutes * 60_000_000
+    lines = load_logs(spark, data_dir).select("host", "http_reply", "bytes", "request",
+                                              parse_event_time(F.col("timestamp")).alias("time"))
+    micros = F.unix_micros("time")
+    part = (lines.where(F.col("host").isNotNull() & F.col("time").isNotNull())
+            .groupBy("host", (micros - F.pmod(micros, F.lit(gap))).alias("interval"))
+            .agg(F.min("time").alias("start"), F.max("time").alias("end"), F.count(F.lit(1)).alias("requests"),
+                 F.count_if(F.col("http_reply") >= 400).alias("failed"), F.sum("bytes").alias("bytes"),
+                 F.min(F.struct("time", F.col("request").isNull(), "request"))["request"].alias("request")))
+    host = Window.partitionBy("host").orderBy("interval")
+    pause = F.unix_micros("start") - F.unix_micros(F.lag("end").over(host))
+    visits = part.withColumn("new", F.coalesce(pause > gap, F.lit(True)).cast("int")).withColumn("visit", F.sum("new").over(host))
+    return visits.groupBy("host", "visit").agg(
+        F.min("start").alias("started_at"), F.max("end").alias("ended_at"), F.sum("requests").alias("requests"),
+        F.sum("failed").alias("failed"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("total_bytes"),
+        F.min_by("request", "interval").alias("first_request")).drop("visit")
+
+
+LOG_VISITS_SQL = r"""
+WITH timed AS (
+  SELECT *, CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}')
+                   OR regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z?')
+                 THEN try_cast(replace(regexp_replace(timestamp, 'Z$', ''), 'T', ' ') AS TIMESTAMP) END AS t
+  FROM access_logs),
+gaps AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY host ORDER BY t) > INTERVAL 30 MINUTE, true) AS new
+  FROM timed WHERE host IS NOT NULL AND t IS NOT NULL),
+numbered AS (SELECT *, sum(CAST(new AS INT)) OVER (PARTITION BY host ORDER BY t ROWS UNBOUNDED PRECEDING) AS visit FROM gaps),
+starts AS (SELECT *, min(t) OVER (PARTITION BY host, visit) AS started_at FROM numbered)
+SELECT host, started_at, max(t) AS ended_at, count(*) AS requests, count(*) FILTER (WHERE http_reply >= 400) AS failed,
+       CAST(coalesce(sum(bytes), 0) AS BIGINT) AS total_bytes, min(request) FILTER (WHERE t = started_at) AS first_request
+FROM starts GROUP BY host, visit, started_at
+"""

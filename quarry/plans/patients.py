@@ -7,14 +7,18 @@ when the cluster or file layout changes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import hash_split
+from quarry.functions.hashing import hash_split, unit_hash
 from quarry.models import classify
+from quarry.models.risk import fit_risk, risk_of
 from quarry.models.features import assemble_features, category_indexes, index_categories
 from quarry.operators import relational as rel
 from quarry.operators import stats
+from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 NUMERIC = ["age", "hypertension", "heart_disease", "avg_glucose_level", "bmi", "stroke"]
@@ -314,6 +318,29 @@ GROUP BY ALL HAVING count(*) > 0.4 * (SELECT count(*) FROM patients)
 """
 
 
+def stroke_risk_scores(spark: SparkSession, data_dir: str, folds: int = 5, model_dir: str | None = None) -> DataFrame:
+    """A stroke probability for every patient, from a model that was fitted on other patients only.
+
+    Patients are divided into ``folds`` by a hash of their id, and each fold is scored by a model of the
+    rest. A further model of all patients is saved for new ones in ``model_dir``, which must not
+    exist yet (by default a fresh folder below the checkpoint root). Repeated rows of an id count once.
+    """
+    numbers = ["age", "hypertension", "heart_disease", "avg_glucose_level", "bmi"]
+    texts = ["gender", "ever_married", "work_type", "residence_type", "smoking_status"]
+    patients = load_patients(spark, data_dir).dropDuplicates(["id"]).withColumn(
+        "fold", F.floor(unit_hash(F.col("id")) * folds)).persist()
+    try:
+        models = [fit_risk(patients.where(F.col("fold") != i), "stroke", numbers, texts) for i in range(folds)]
+        everyone = fit_risk(patients, "stroke", numbers, texts)
+    finally:
+        patients.unpersist()
+    if everyone is not None:
+        everyone.save(model_dir or scratch_path(spark, "stroke-risk-model"))
+    scored = [risk_of(model, patients.where(F.col("fold") == i), numbers).select("id", "stroke", "risk")
+              for i, model in enumerate(models)]
+    return reduce(DataFrame.union, scored)
+
+
 def stroke_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study in one run: each answer as JSON text, one row per question."""
     mixed_model, mixed_metrics = _mixed_model(spark, data_dir, 0.75)

@@ -7,11 +7,12 @@ model fitted earlier in the same session for the same ratings and settings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import hash_split
 from quarry.models import recommend
+from quarry.operators.overlap import common_members
 from quarry.operators.relational import join_on_keys
 from quarry.sources.files import scan_ratings
 from quarry.sources.tables import content_key, read_table
@@ -125,3 +126,39 @@ def film_recommendation_report(spark: SparkSession, path: str, target: str, k: i
     return sizes.select("*", saved["user_factors"].alias("users"), saved["item_factors"].alias("items"),
                         errors.select("scored_rows").scalar().alias("scored_rows"), errors.select("mse").scalar().alias("mse"),
                         saved["items_per_user"].alias("user_picks"), saved["users_per_item"].alias("item_picks"))
+
+
+def film_neighbours(spark: SparkSession, data_dir: str, k: int = 10, min_common: int = 5, liked_from: float = 4.0) -> DataFrame:
+    """For every film, the ``k`` films most often liked by the same people.
+
+    A user's latest rating of a film counts (the highest of several at that moment). Similarity is the
+    number of users who like both films over those who like at least one. Pairs with fewer than
+    ``min_common`` common users are left out, and so are films that too few users like to have any.
+    """
+    rated = read_table(spark, data_dir, "ratings").where(~F.isnan("rating"))
+    latest = rated.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating"))["rating"].alias("rating"))
+    likes = latest.where(F.col("rating") >= liked_from).select("user_id", "item_id")
+    fans = likes.groupBy("item_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") >= min_common)
+    pairs = common_members(likes.join(fans, "item_id"), "user_id", "item_id").where(F.col("common") >= min_common)
+    ways = pairs.select(F.inline(F.array(F.struct(F.col("left_id").alias("item_id"), F.col("right_id").alias("neighbour_id"), "common"),
+                                         F.struct(F.col("right_id").alias("item_id"), F.col("left_id").alias("neighbour_id"), "common"))))
+    either = F.col("fans") + F.col("neighbour_fans") - F.col("common")
+    scored = (ways.join(fans, "item_id").join(fans.toDF("neighbour_id", "neighbour_fans"), "neighbour_id")
+              .withColumn("similarity", F.col("common") / either))
+    best = Window.partitionBy("item_id").orderBy(F.desc("similarity"), F.desc("common"), "neighbour_id")
+    return scored.select("item_id", F.row_number().over(best).alias("rank"), "neighbour_id", "common", "similarity").where(F.col("rank") <= k)
+
+
+FILM_NEIGHBOURS_SQL = """
+WITH latest AS (SELECT user_id, item_id, rating FROM ratings WHERE NOT isnan(rating)
+                QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY rated_at DESC, rating DESC) = 1),
+likes AS (SELECT user_id, item_id FROM latest WHERE rating >= 4),
+fans AS (SELECT item_id, count(*) AS n FROM likes GROUP BY item_id),
+pairs AS (SELECT a.item_id, b.item_id AS neighbour_id, count(*) AS common
+          FROM likes a JOIN likes b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL HAVING count(*) >= 5),
+scored AS (SELECT p.*, common / (f.n + g.n - common) AS similarity
+           FROM pairs p JOIN fans f ON f.item_id = p.item_id JOIN fans g ON g.item_id = p.neighbour_id)
+SELECT item_id, CAST(row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, common DESC, neighbour_id) AS INTEGER) AS rank,
+       neighbour_id, common, similarity
+FROM scored QUALIFY rank <= 10
+"""

@@ -90,3 +90,53 @@ MEAN_AGE_BY_NAME_SQL = """
 SELECT name, count(*) AS rows, avg(age) AS mean_age, sum(age) / count(age) AS mean_age_by_hand
 FROM staff GROUP BY name
 """
+
+
+def staff_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who is missing, unknown or contradictory in the staff list, the salary file and the title file.
+
+    One row per id found in any of the three (NULL ids name nobody and are left out). ``salaries`` and
+    ``titles`` count different values; titles that differ only in case or outer spaces are the same, and
+    blank ones are none. ``joined_rows`` is what the id contributes to the consolidated rows. An id is
+    ``consistent`` if the list has it, with exactly one salary and one title.
+
+    Rows are summed up per id and value first, so neither an id nor a value that fills a file with
+    repeated rows gathers them in one task.
+    """
+    title = F.lower(F.trim("title"))
+    sides = [read_table(spark, data_dir, "staff").select(F.col("emp_id").alias("id"), F.lit("staff").alias("side"),
+                                                         F.lit(None).cast("string").alias("value")),
+             read_table(spark, data_dir, "salaries").select(F.col("e_id").alias("id"), F.lit("salary").alias("side"),
+                                                            F.col("salary").cast("string").alias("value")),
+             read_table(spark, data_dir, "job_titles").select("id", F.lit("title").alias("side"),
+                                                              F.when(title != "", title).alias("value"))]
+    values = (sides[0].union(sides[1]).union(sides[2]).where(F.col("id").isNotNull())
+              .groupBy("id", "side", "value").agg(F.count(F.lit(1)).alias("rows")))
+
+    def rows(side: str):
+        return F.coalesce(F.sum(F.when(F.col("side") == side, F.col("rows"))), F.lit(0))
+
+    def different(side: str):
+        return F.count(F.when(F.col("side") == side, F.col("value")))
+
+    per_id = values.groupBy("id").agg(rows("staff").alias("staff_rows"), rows("salary").alias("salary_rows"),
+                                      different("salary").alias("salaries"), rows("title").alias("title_rows"),
+                                      different("title").alias("titles"))
+    listed = F.col("staff_rows") > 0
+    return per_id.select("id", listed.alias("in_staff"), "salary_rows", "salaries", "title_rows", "titles",
+                         (F.col("staff_rows") * F.col("salary_rows") * F.col("title_rows")).alias("joined_rows"),
+                         (listed & (F.col("salaries") == 1) & (F.col("titles") == 1)).alias("consistent"))
+
+
+STAFF_RECONCILIATION_SQL = """
+WITH ids AS (SELECT emp_id AS id FROM staff UNION SELECT e_id FROM salaries UNION SELECT id FROM job_titles),
+s AS (SELECT e_id AS id, count(*) AS n, count(DISTINCT salary) AS v FROM salaries GROUP BY e_id),
+t AS (SELECT id, count(*) AS n, count(DISTINCT nullif(lower(trim(title, ' ')), '')) AS v FROM job_titles GROUP BY id),
+p AS (SELECT emp_id AS id, count(*) AS n FROM staff GROUP BY emp_id),
+j AS (SELECT emp_id AS id, count(*) AS n FROM staff JOIN salaries ON e_id = emp_id JOIN job_titles t ON t.id = emp_id GROUP BY emp_id)
+SELECT id, p.n IS NOT NULL AS in_staff, coalesce(s.n, 0) AS salary_rows, coalesce(s.v, 0) AS salaries,
+       coalesce(t.n, 0) AS title_rows, coalesce(t.v, 0) AS titles, coalesce(j.n, 0) AS joined_rows,
+       p.n IS NOT NULL AND coalesce(s.v, 0) = 1 AND coalesce(t.v, 0) = 1 AS consistent
+FROM ids LEFT JOIN s USING (id) LEFT JOIN t USING (id) LEFT JOIN p USING (id) LEFT JOIN j USING (id)
+WHERE id IS NOT NULL
+"""

@@ -11,7 +11,7 @@ Every ``*_SQL`` constant states the same result in portable SQL over a view name
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.stats import safe_corr
@@ -362,3 +362,45 @@ def load_bar_files(spark: SparkSession, source: str, target: str, view: str = "d
     loaded = spark.read.schema(f"{BAR_SCHEMA}, rejected boolean, line string").parquet(target)
     loaded.where(~F.col("rejected")).select(names).createOrReplaceTempView(view)
     return loaded.select(*names, "rejected", "line")
+
+
+def stock_performance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Return, volatility and worst fall from a peak of each ticker over its full history.
+
+    Copies of a bar count once, and closes that are not finite and above 0 are left out. Once copies
+    are merged, a ticker has one row per trading date, so the window per ticker stays small however
+    many rows a ticker has. ``volatility`` is the deviation of the returns from date to date. The fall
+    at a date is measured from the highest close up to then; ``trough_date`` is the earliest date of the
+    worst fall and ``peak_date`` the latest date at its peak, both NULL where the price never fell.
+    """
+    usable = load_quotes(spark, data_dir).where((F.col("close") > 0) & (F.col("close") < float("inf")))
+    days = usable.groupBy("name", "date").agg(F.max("close").alias("close"))
+    ticker = Window.partitionBy("name").orderBy("date")
+    so_far = ticker.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    falls = (days.withColumn("return", F.col("close") / F.lag("close").over(ticker) - 1)
+             .withColumn("peak", F.max("close").over(so_far))
+             .withColumn("peak_date", F.max(F.when(F.col("close") == F.col("peak"), F.col("date"))).over(so_far))
+             .withColumn("drawdown", 1 - F.col("close") / F.col("peak"))
+             .withColumn("worst", F.max("drawdown").over(Window.partitionBy("name"))))
+    trough = F.min(F.when((F.col("worst") > 0) & (F.col("drawdown") >= F.col("worst") - 1e-9), F.struct("date", "peak_date")))
+    return falls.groupBy("name").agg(
+        F.count(F.lit(1)).alias("days"), F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        (F.max_by("close", "date") / F.min_by("close", "date") - 1).alias("total_return"),
+        F.stddev_samp("return").alias("volatility"), F.max("drawdown").alias("max_drawdown"),
+        trough["peak_date"].alias("peak_date"), trough["date"].alias("trough_date")).select(
+        "name", "days", "first_date", "last_date", "total_return", "volatility", "max_drawdown", "peak_date", "trough_date")
+
+
+STOCK_PERFORMANCE_REPORT_SQL = """
+WITH days AS (SELECT name, date, max(close) AS close FROM quotes WHERE isfinite(close) AND close > 0 GROUP BY name, date),
+peaks AS (SELECT *, close / lag(close) OVER (PARTITION BY name ORDER BY date) - 1 AS ret,
+                 max(close) OVER (PARTITION BY name ORDER BY date) AS peak FROM days),
+falls AS (SELECT *, 1 - close / peak AS fall, max(1 - close / peak) OVER (PARTITION BY name) AS worst FROM peaks),
+troughs AS (SELECT name, min(date) AS trough_date FROM falls WHERE worst > 0 AND fall >= worst - 1e-9 GROUP BY name),
+tops AS (SELECT name, trough_date, max(date) AS peak_date FROM falls JOIN troughs USING (name)
+         WHERE date <= trough_date AND close = peak GROUP BY name, trough_date)
+SELECT name, count(*) AS days, min(date) AS first_date, max(date) AS last_date,
+       max_by(close, date) / min_by(close, date) - 1 AS total_return, stddev_samp(ret) AS volatility,
+       max(fall) AS max_drawdown, any_value(peak_date) AS peak_date, any_value(trough_date) AS trough_date
+FROM falls LEFT JOIN tops USING (name) GROUP BY name
+"""

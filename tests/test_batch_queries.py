@@ -15,13 +15,13 @@ QUERIES = [
     (passengers, "largest_families", True), (passengers, "passenger_age_fare_correlation", False),
     (passengers, "mean_fare_by_class", False),
     (flowers, "flower_label_index", False), (flowers, "flower_min_max_scaling", False),
-    (staff, "title_dedup", False),
+    (staff, "title_dedup", False), (staff, "staff_reconciliation", False),
     (logs, "log_static_summary", False), (logs, "log_distinct_hosts", True), (logs, "top_hosts_by_bytes", True),
-    (logs, "access_log_report", False),
+    (logs, "access_log_report", False), (logs, "log_visits", False),
     (documents, "word_count", False), (documents, "prefixed_word_counts", False),
     (documents, "line_lengths", False), (documents, "write_text_lines", False),
-    (documents, "common_words_by_language", False),
-    (ratings, "rating_split", False),
+    (documents, "common_words_by_language", False), (documents, "document_keywords", False),
+    (ratings, "rating_split", False), (ratings, "film_neighbours", False),
     (feed, "message_text", False), (feed, "feed_payload_fields", False), (feed, "track_messages", False), (feed, "fold_accents", False),
     (feed, "translate_terms", False), (feed, "message_sentiment", False),
 ]

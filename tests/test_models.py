@@ -1,12 +1,13 @@
 """Model queries: laws that hold whatever the fitted parameters are."""
 
+import pytest
 import math
 import os
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.plans import embeddings, flowers, ratings, shoppers
+from quarry.plans import embeddings, flowers, patients, ratings, shoppers
 from tests.conftest import data_root, duck
 
 
@@ -226,3 +227,25 @@ def test_flower_report_counts_each_test_line_once_per_model(spark, tmp_path):
         assert {r.label: r["rows"] for r in found if r.label == r.predicted} == dict(test) and len(found) == len(test)
     assert sorted(map(tuple, spark.table("flower_measurements").collect()), key=repr) == sorted(rows, key=repr)
     assert spark.read.parquet(str(tmp_path / "statistics")).where("column_name = 'sep_len'").first().n == 601
+
+
+def test_stroke_risks_find_cases_and_add_up(spark, sf_mid, tmp_path):
+    from pyspark.ml import PipelineModel
+
+    saved = str(tmp_path / "model")
+    scored = patients.stroke_risk_scores(spark, sf_mid, model_dir=saved).toPandas()
+    assert len(scored) == scored.id.nunique() == spark.read.parquet(f"{sf_mid}/patients.parquet").select("id").distinct().count()
+    cases, ranks = scored.stroke == 1, scored.risk.rank()
+    found = (ranks[cases].sum() - cases.sum() * (cases.sum() + 1) / 2) / (cases.sum() * (~cases).sum())
+    assert found > 0.75 and scored.risk.between(0, 1).all()
+    assert abs(scored.risk.mean() - cases.mean()) < 0.2 * cases.mean()
+    assert PipelineModel.load(saved).stages
+
+
+@pytest.mark.parametrize("strokes", [[0, 0, 0, 0], [1, 1, 1, 1], [0]])
+def test_stroke_risks_of_few_patients(spark, tmp_path, strokes):
+    columns = spark.read.parquet(f"{data_root()}/sf0.001/patients.parquet").schema
+    rows = [tuple(i if c.name == "id" else s if c.name == "stroke" else None for c in columns) for i, s in enumerate(strokes)]
+    spark.createDataFrame(rows + rows[:1], columns).write.parquet(str(tmp_path / "patients.parquet"))
+    scored = patients.stroke_risk_scores(spark, str(tmp_path)).collect()
+    assert sorted(r.id for r in scored) == list(range(len(strokes))) and all(0 <= r.risk <= 1 for r in scored)

@@ -352,3 +352,18 @@ def test_neighbour_words_stay_on_their_line(spark, tmp_path):
     write_text(spark.createDataFrame([(t,) for t in texts], "value string"), str(tmp_path / "texts"))
     found = {(r.pair.first, r.pair.second): r["count"] for r in neighbour_word_counts(spark, str(tmp_path / "texts")).collect()}
     assert found == {("a", "a"): 2, ("a", "b"): 3, ("b", "c"): 1, ("b", "a"): 3}
+
+
+def test_common_members_over_many_blocks(spark):
+    from itertools import combinations
+
+    from quarry.operators.overlap import common_members
+
+    sets = {g: {m for m in range(40) if (m * 7 + g * g) % 5 < 2} for g in range(-3, 12)}
+    rows = spark.createDataFrame([(m, g) for g, ms in sets.items() for m in ms], "m int, g int")
+    found = common_members(rows, "m", "g", members_per_block=7, groups_per_block=4).collect()
+    wanted = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sorted(sets), 2) if sets[a] & sets[b]}
+    assert {tuple(sorted((r.left_id, r.right_id))): r.common for r in found} == wanted and len(found) == len(wanted)
+    assert common_members(rows.limit(0), "m", "g").count() == 0
+
+

@@ -43,3 +43,17 @@ def test_passenger_exploration_steps(spark, sf_mid):
     assert fares == sorted(fares, reverse=True) and len(fares) == 5
     total = spark.read.parquet(f"{sf_mid}/passengers.parquet").count()
     assert report["cleaned"] == [{"rows": total, "missing_ports": 0}]
+
+
+def test_visits_across_clock_intervals(spark, tmp_path):
+    from quarry.plans import logs
+
+    # made-up lines: 11:29 and 11:59 are exactly 30 minutes apart, 12:29:01 is one second too late
+    times = [("2024-03-01 11:29:00", 200, "b"), ("2024-03-01 11:29:00", 500, None), ("2024-03-01T11:59:00Z", 404, "a"),
+             ("2024-03-01 12:29:01", 200, None), ("soon", 200, "c")]
+    rows = [("h", t, reply, None, request) for t, reply, request in times] + [(None, times[0][0], 200, 1, "d")]
+    spark.createDataFrame(rows, "host string, timestamp string, http_reply int, bytes bigint, request string") \
+        .write.parquet(str(tmp_path / "access_logs.parquet"))
+    visits = logs.log_visits(spark, str(tmp_path)).orderBy("started_at").collect()
+    assert [(str(v.started_at)[11:], str(v.ended_at)[11:], v.requests, v.failed, v.total_bytes, v.first_request) for v in visits] == [
+        ("11:29:00", "11:59:00", 3, 2, 0, "b"), ("12:29:01", "12:29:01", 1, 0, 0, None)]

@@ -20,6 +20,7 @@ QUERIES = [
     ("best_intraday_gain_days", stocks.BEST_INTRADAY_GAIN_DAYS_SQL, False),
     ("ticker_count_by_length", stocks.TICKER_COUNT_BY_LENGTH_SQL, True),
     ("ticker_close_correlation", stocks.TICKER_CLOSE_CORRELATION_SQL, False),
+    ("stock_performance_report", stocks.STOCK_PERFORMANCE_REPORT_SQL, False),
 ]
 
 
