@@ -1,9 +1,9 @@
 """Toxicity from character n-grams scaled by naive Bayes log-count ratios, with a linear layer.
 
 Words are lower-cased, framed by spaces and cut into n-grams of 3 to 5 bytes, which are hashed
-into a fixed number of buckets. A text's features are the n-grams of its distinct words. Each
-feature is scaled by the log ratio of its smoothed frequencies in toxic and other texts before
-a logistic layer is fitted. Only ratios that are positive and several standard errors above
+into a fixed number of buckets. A text's features are the n-grams of its distinct words, counted once
+for each time they occur in those words. Each feature is scaled by the log ratio of the smoothed
+shares of toxic and other texts that have it before a logistic layer is fitted. Only ratios that are positive and several standard errors above
 zero count: a few abusive words make a text toxic, however much harmless text surrounds them.
 The model is linear, so a word has one fixed contribution: tasks compute it once per distinct
 word and add it up over texts.
@@ -48,6 +48,11 @@ def distinct_words(text: str | None) -> set[bytes]:
     return set((text or "").lower().encode("utf-8", "replace").split())
 
 
+def text_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The n-gram buckets of a text's distinct words, and how often each occurs in them."""
+    return np.unique(word_grams(list(distinct_words(text)))[0], return_counts=True)
+
+
 class ToxicityModel:
     """Weight of each n-gram bucket and the intercept of the log odds."""
 
@@ -84,7 +89,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     """
 
     def grams(texts: list[str | None]) -> list[list[bytes]]:
-        return [[np.unique(word_grams(list(distinct_words(t)))[0]).astype(np.int32).tobytes() for t in texts]]
+        return [[np.concatenate(text_grams(t)).astype(np.int32).tobytes() for t in texts]]
 
     sample = labelled_sample(docs, labels, key, text, label, per_class)
     found = add_columns(sample, text, StructType().add("grams", BinaryType()), lambda: grams, [label]).collect()
@@ -92,26 +97,27 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id"
     y = np.array([r[0] for r in found], float)
     if len(set(y.tolist())) < 2:
         return ToxicityModel(np.zeros(BUCKETS), 4.6 * (2 * y[0] - 1) if len(y) else 0.0)
-    lengths = np.array([len(r[1]) // 4 for r in found])
-    index = np.frombuffer(b"".join(r[1] for r in found), np.int32)
+    lengths = np.array([len(r[1]) // 8 for r in found])
+    index = np.frombuffer(b"".join(r[1][:len(r[1]) // 2] for r in found), np.int32)
+    times = np.frombuffer(b"".join(r[1][len(r[1]) // 2:] for r in found), np.int32)
     owner = np.repeat(np.arange(len(y)), lengths)
     toxic = np.bincount(index, weights=y[owner], minlength=BUCKETS) + 1
     other = np.bincount(index, weights=1 - y[owner], minlength=BUCKETS) + 1
     ratio = np.log(toxic / (y.sum() + 2)) - np.log(other / ((1 - y).sum() + 2))
     ratio[ratio < EVIDENCE * np.sqrt(1 / toxic + 1 / other)] = 0
     used = ratio[index] > 0
-    return ToxicityModel(*_fit_logistic(index[used], owner[used], ratio, y, steps))
+    return ToxicityModel(*_fit_logistic(index[used], times[used], owner[used], ratio, y, steps))
 
 
-def _fit_logistic(index: np.ndarray, owner: np.ndarray, ratio: np.ndarray, y: np.ndarray, steps: int,
+def _fit_logistic(index: np.ndarray, times: np.ndarray, owner: np.ndarray, ratio: np.ndarray, y: np.ndarray, steps: int,
                   penalty: float = 2e-5, rate: float = 0.05) -> tuple[np.ndarray, float]:
-    """Adam on the penalised log loss over features of size ``ratio``; returns the folded weights."""
+    """Adam on the penalised log loss over features of size ``ratio * times``; returns the folded weights."""
     weights, intercept = np.zeros(len(ratio)), 0.0
     m, v, mb, vb = np.zeros(len(ratio)), np.zeros(len(ratio)), 0.0, 0.0
     for step in range(1, steps + 1):
-        odds = np.bincount(owner, weights=(weights * ratio)[index], minlength=len(y)) + intercept
+        odds = np.bincount(owner, weights=(weights * ratio)[index] * times, minlength=len(y)) + intercept
         error = (1 / (1 + np.exp(-np.clip(odds, -30, 30))) - y) / len(y)
-        g = np.bincount(index, weights=error[owner], minlength=len(ratio)) * ratio + penalty * weights
+        g = np.bincount(index, weights=error[owner] * times, minlength=len(ratio)) * ratio + penalty * weights
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         mb, vb = 0.9 * mb + 0.1 * error.sum(), 0.99 * vb + 0.01 * error.sum() ** 2
         unbias = np.sqrt(1 - 0.99 ** step) / (1 - 0.9 ** step)
