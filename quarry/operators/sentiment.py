@@ -21,10 +21,10 @@ LABEL_POSITIVE, LABEL_NEGATIVE, LABEL_NEUTRAL = "positivo", "negativo", "neutro"
 NEGATION_FACTOR = -0.5
 
 
-def message_text(messages: DataFrame, payload: str = "payload") -> DataFrame:
-    """Rows whose payload is one JSON object with a string ``text``, with that text decoded.
+def checked_messages(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """Add ``valid``, whether the payload is one JSON object with a string ``text``, and that text decoded.
 
-    Everything else is skipped and never fails the job: malformed JSON, texts that are numbers,
+    Everything else is not valid and never fails the job: malformed JSON, texts that are numbers,
     booleans, lists or objects, and payloads with anything after the object. The parser ignores
     what follows a value, so the payload is parsed as the first element of a list whose last
     element is the payload's hash; the hash is only found there if the object ended where the
@@ -36,8 +36,13 @@ def message_text(messages: DataFrame, payload: str = "payload") -> DataFrame:
                           F.inline(F.array(F.struct(F.try_parse_json(listed).alias("_json"), end.alias("_end")))))
     whole = F.try_variant_get("_json", "$[1]", "bigint") == F.col("_end")
     kind = F.schema_of_variant(F.try_variant_get("_json", "$[0].text", "variant"))
-    return (out.where(whole & (kind == "STRING")).withColumn("text", F.try_variant_get("_json", "$[0].text", "string"))
-            .drop("_json", "_end"))
+    return (out.withColumn("valid", F.coalesce(whole & (kind == "STRING"), F.lit(False)))
+            .withColumn("text", F.try_variant_get("_json", "$[0].text", "string")).drop("_json", "_end"))
+
+
+def message_text(messages: DataFrame, payload: str = "payload") -> DataFrame:
+    """The valid rows of ``checked_messages``, with their text."""
+    return checked_messages(messages, payload).where("valid").drop("valid")
 
 
 def fold_accents(df: DataFrame, col: str = "text", out: str = "folded") -> DataFrame:

@@ -164,3 +164,24 @@ def test_a_late_file_adds_volume_but_never_an_older_price(spark, tmp_path):
         assert latest["NV"] == ("2024-01-02", 1.0, None)
         prices.append(latest['A, "B" '])
     assert prices == [("2024-01-05", 9.5, 20), ("2024-01-05", 9.5, 25), ("2024-01-09", 8.0, 25)]
+
+
+def test_archive_keeps_each_message_once_across_restarts(spark, tmp_path):
+    """The messages are made up for the test."""
+    from quarry.streaming.archive import archive_feed, read_archive
+
+    def deliver(part, rows):
+        frame = spark.createDataFrame([(i, datetime(2024, 3, day), p) for i, day, p in rows], feed_jobs.FEED_SCHEMA)
+        frame.coalesce(1).write.parquet(str(tmp_path / "in" / part))
+        queries = archive_feed(feed_jobs.feed_stream(spark, str(tmp_path / "in")), str(tmp_path / "archive"),
+                               str(tmp_path / "rejected"), str(tmp_path / "ckpt"), trigger="available-now")
+        for query in queries:
+            run_until_done(query)
+        return sorted((r.msg_id, r.received_at.day, r.created_at and r.created_at.hour, r.lang, r.handle, r.text, r.deliveries)
+                      for r in read_archive(spark, str(tmp_path / "archive")).collect())
+
+    late = '{"text": " Oi ", "lang": "pt", "user": {"handle": "ana"}, "created_at": "2024-03-01T07:00:00Z"}'
+    assert deliver("a", [(1, 5, '{"text": "b", "lang": 3, "user": "x", "created_at": "soon"}'), (2, 5, '{"text": 1}'), (3, 5, None)]) \
+        == [(1, 5, None, None, None, "b", 1)]
+    assert deliver("b", [(1, 4, late), (1, 5, '{"text": "a"}'), (2, 6, '{"text": "ok"} x')]) == [(1, 4, 7, "pt", "ana", " Oi ", 3)]
+    assert sorted(r.msg_id for r in spark.read.parquet(str(tmp_path / "rejected")).collect()) == [2, 2, 3]
