@@ -36,6 +36,18 @@ class ByteConvNet:
         self.out = rng.normal(0, 0.1, (total, classes)).astype(np.float32)
         self.out_bias = np.zeros(classes, np.float32)
 
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([p.ravel() for p in (self.bytes, self.conv, self.bias, self.out, self.out_bias)])
+
+    def with_weights(self, row: np.ndarray) -> ByteConvNet:
+        """Take over the weights of a network of the same form."""
+        at = 0
+        for p in (self.bytes, self.conv, self.bias, self.out, self.out_bias):
+            p[...] = row[at:at + p.size].reshape(p.shape)
+            at += p.size
+        return self
+
     def _patches(self, windows: np.ndarray) -> np.ndarray:
         """(rows, positions, span * VECTOR): the byte vectors under the filters at each position."""
         vectors = self.bytes[windows].reshape(len(windows), -1)
@@ -84,9 +96,8 @@ class ByteConvNet:
         back = (error @ self.out.T) * (pooled > 0)
         picked = self._patches(x)[rows, best]
         conv = np.einsum("nf,nfk->kf", back, picked) * self.mask
-        vectors = np.zeros_like(self.bytes)
         under = x[rows[:, :, None], best[:, :, None] + np.arange(self.span)]
         spread = np.einsum("nf,kf->nfk", back, self.conv).reshape(*under.shape, VECTOR)
-        np.add.at(vectors, under.ravel(), spread.reshape(-1, VECTOR))
+        vectors = np.stack([np.bincount(under.ravel(), part, 256) for part in spread.reshape(-1, VECTOR).T], axis=1).astype(np.float32)
         vectors[0] = 0
         return [vectors, conv, back.sum(axis=0), h.T @ error, error.sum(axis=0)]

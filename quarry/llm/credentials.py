@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator, Sequence
 from hashlib import sha256
+from math import ceil
 from random import Random
 from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from quarry.llm.convnet import ByteConvNet
-from quarry.llm.frames import balanced_sample
+from quarry.llm.frames import stored
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -126,24 +127,19 @@ def placed(rng: Random, text: str, piece: str) -> list[bytes]:
             if s <= middle < e for context in (True, False)]
 
 
-def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text", texts: int = 20_000,
-                      shapes: Sequence[str] = tuple(SHAPES)) -> DataFrame:
-    """Windows to learn from, out of about ``texts`` texts drawn by a hash of ``key``.
+def labelled_findings(docs: DataFrame, text: str = "text", shapes: Sequence[str] = tuple(SHAPES)) -> DataFrame:
+    """Windows to learn from, out of every text.
 
     Secrets (label 1) are pattern findings and two random keys per text, placed between its words. Others
-    (label 0) are every fifth other candidate of the text, and two names made of its words. Each
-    window comes twice, once without its surroundings, so that the network also learns the shape of
-    the string itself. The same texts give the same windows on every run; a NULL text is an empty one.
+    (label 0) are the other candidates of the text, and two names made of its words. Each window comes twice, once without its surroundings, so that the network also learns the shape of the string itself. The same texts give the same windows on every run; a NULL text is an empty one.
     """
-    drawn = balanced_sample(docs.select(key, text, F.lit(1).alias("drawn")), key, "drawn", texts)
-
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             windows, labels = [], []
             for t in (t or "" for t in batch.column(0).to_pylist()):
                 found = pattern_findings(t)
                 secret = [surroundings(t, s, e, c) for s, _, e in found for c in (True, False)]
-                other = [surroundings(t, s, e, c) for s, e in other_candidates(t, found)[::5] for c in (True, False)]
+                other = [surroundings(t, s, e, c) for s, e in other_candidates(t, found) for c in (True, False)]
                 rng, words = Random(t), re.findall(r"[A-Za-z]+", t[:10_000])
                 for _ in range(2):
                     secret += placed(rng, t, made_up_key(rng, rng.choice(shapes)))
@@ -152,30 +148,77 @@ def labelled_findings(docs: DataFrame, key: str = "doc_id", text: str = "text",
                 labels += [1] * len(secret) + [0] * len(other)
             yield pa.RecordBatch.from_arrays([pa.array(windows, pa.binary()), pa.array(labels, pa.int32())], ["w", "y"])
 
-    return drawn.select(text).mapInArrow(label, "w binary, y int").toDF("window", "label")
+    return docs.select(text).mapInArrow(label, "w binary, y int").toDF("window", "label")
+
+
+# Windows that the network starts from, and that a task then learns from at a time; steps of the log odds that are counted.
+FIRST, SHARE, STEPS = 8_000, 20_000, 1_000
+
+
+def _matrix(windows: Sequence[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(windows), np.uint8).reshape(len(windows), BEFORE + INSIDE + AFTER)
+
+
+def _learn_in_tasks(net: ByteConvNet, rows: DataFrame, shares: int) -> None:
+    """Continue ``net`` on every share of ``rows`` at once, then take the average of all copies' weights."""
+
+    def learn(part: pa.Table) -> pa.Table:
+        own = ByteConvNet(2, net.length).with_weights(net.weights())
+        own.fit(_matrix(part["window"].to_pylist()), part["label"].to_numpy(), epochs=1)
+        weights = own.weights()
+        return pa.table({"place": np.arange(len(weights), dtype=np.int32), "weight": weights.astype(float) * len(part), "size": np.full(len(weights), len(part))})
+
+    dealt = rows.select("window", "label", F.pmod(F.xxhash64("window", F.lit("share")), F.lit(shares)).alias("share"))
+    copies = dealt.groupBy("share").applyInArrow(learn, "place int, weight double, size long")
+    mean = copies.groupBy("place").agg((F.sum("weight") / F.sum("size")).alias("weight"))
+    net.with_weights(np.array([r.weight for r in sorted(mean.collect())], np.float32))
+
+
+def _count_log_odds(net: ByteConvNet, rows: DataFrame) -> np.ndarray:
+    """Rows of label, log odds rounded down to a step, and how many windows have both; ordered."""
+
+    def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                logs = net.log_probabilities(_matrix(batch.column(0).to_pylist())).astype(float)
+                steps = np.floor((logs[:, 1] - logs[:, 0]) * STEPS).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(steps)], ["label", "step"])
+
+    counted = rows.select("window", "label").mapInArrow(odds, "label int, step int").groupBy("label", "step").count()
+    return np.array(sorted(map(tuple, counted.collect())), float).reshape(-1, 3)
 
 
-def train_secret_model(findings: DataFrame, recall: float = 0.99, per_label: int = 4000) -> SecretModel:
-    """Fit on labelled windows (columns ``window``, ``label``), about ``per_label`` of each label.
+def train_secret_model(findings: DataFrame, recall: float = 0.99) -> SecretModel:
+    """Fit on all labelled windows (columns ``window``, ``label``).
 
-    A quarter of the distinct windows is kept aside: the slope of the log odds has the least log
-    loss there, and the threshold is the highest that still finds the share ``recall`` of its
-    secrets. Without both labels the model reports nothing.
+    The network starts from the first windows in the order of a hash; tasks then improve copies of it on
+    all the others, and their average is the model. A quarter of the distinct windows is kept aside: the
+    slope of the log odds has the least log loss there, and the threshold is the highest that still finds
+    the share ``recall`` of its secrets. Log odds are counted in steps of a thousandth, so the driver gets
+    a table of fixed size. Without both labels the model reports nothing.
     """
-    rows = balanced_sample(findings.distinct().withColumn("key", F.sha2("window", 256)), "key", "label", per_label)
-    rows = sorted((r.key, bytes(r.window), r.label) for r in rows.collect())
-    x = np.frombuffer(b"".join(w for _, w, _ in rows), np.uint8).reshape(len(rows), BEFORE + INSIDE + AFTER)
-    y = np.array([label for *_, label in rows], int)
-    aside = np.arange(len(y)) % 4 == 0
-    if any((y[part] == c).sum() < 1 for part in (aside, ~aside) for c in (0, 1)):
+    place = F.pmod(F.xxhash64("window"), F.lit(1 << 40))
+    rows = stored(findings.distinct().select("window", F.col("label").cast("int").alias("label"), place.alias("place")))
+    aside, learned = rows.where("place % 4 = 0"), rows.where("place % 4 > 0")
+    sizes = {(r.aside, r.label): r["count"] for r in rows.groupBy((F.col("place") % 4 == 0).alias("aside"), "label").count().collect()}
+    if any((part, label) not in sizes for part in (True, False) for label in (0, 1)):
         return SecretModel(None)
-    epochs = max(4, min(40, 20_000 // len(rows)))
-    model = SecretModel(ByteConvNet(2, x.shape[1]).fit(x[~aside], y[~aside], epochs=epochs))
-    logs = model.net.log_probabilities(x[aside])
-    margin = (logs[:, 1] - logs[:, 0]) * (2 * y[aside] - 1)
-    model.slope = min(np.geomspace(0.1, 10, 40), key=lambda s: np.logaddexp(0, -s * margin).sum())
-    secrets = np.sort(model.probabilities([w for w, a, c in zip((w for _, w, _ in rows), aside, y) if a and c]))
-    model.threshold = secrets[int((1 - recall) * len(secrets))] - 1e-9
+    total = sizes[False, 0] + sizes[False, 1]
+    # half of the first windows are of either label, as far as there are enough
+    start = [min(1.0, FIRST / 2 / sizes[False, label]) * (1 << 40) for label in (0, 1)]
+    early = F.col("place") < F.when(F.col("label") == 1, F.lit(start[1])).otherwise(F.lit(start[0]))
+    first = sorted((r.place, bytes(r.window), r.label) for r in learned.where(early).collect())
+    labels = np.array([label for *_, label in first], int)
+    model = SecretModel(ByteConvNet(2, BEFORE + INSIDE + AFTER).fit(
+        _matrix([w for _, w, _ in first]), labels, epochs=max(4, min(40, 20_000 // len(first)))))
+    if len(first) < total:
+        _learn_in_tasks(model.net, learned.where(~early), ceil((total - len(first)) / SHARE))
+    label, step, count = _count_log_odds(model.net, aside).T
+    margin = (step + 0.5) / STEPS * (2 * label - 1)
+    model.slope = min(np.geomspace(0.1, 10, 40), key=lambda s: (count * np.logaddexp(0, -s * margin)).sum())
+    secrets, reached = step[label == 1], np.cumsum(count[label == 1])
+    lowest = secrets[np.searchsorted(reached, int((1 - recall) * reached[-1]), side="right")] / STEPS
+    model.threshold = 1 / (1 + np.exp(-np.clip(model.slope * lowest, -30, 30))) - 1e-9
     return model
 
 
