@@ -42,8 +42,12 @@ def parse_event_time(text: Column) -> Column:
 
 
 def log_stream(spark: SparkSession, source: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Raw log lines from JSON files under ``source`` (a folder or glob), declared schema."""
-    return stream_json(spark, source, LOG_SCHEMA, files_per_trigger)
+    """Raw log lines from the JSON files under ``source``, declared schema.
+
+    A folder is searched with its subfolders. That takes one listing per folder, where a glob of
+    files looks up every file again.
+    """
+    return stream_json(spark, source, LOG_SCHEMA, files_per_trigger, glob="*.json", recursive=True)
 
 
 def enrich_logs(raw: DataFrame, delay: str = "1 minute") -> DataFrame:

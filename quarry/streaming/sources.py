@@ -40,9 +40,13 @@ def stream_csv(spark: SparkSession, path: str, schema: T.StructType | str, sep:
 
 
 def stream_json(spark: SparkSession, path: str, schema: T.StructType | str,
-                files_per_trigger: int | None = 1, glob: str | None = None) -> DataFrame:
-    """JSON-lines files matching ``path`` (a folder or glob) with a declared schema."""
-    return _reader(spark, schema, files_per_trigger, glob).json(path)
+                files_per_trigger: int | None = 1, glob: str | None = None, recursive: bool = False) -> DataFrame:
+    """JSON-lines files matching ``path`` (a folder or glob) with a declared schema; with
+    ``recursive``, files in subfolders too."""
+    reader = _reader(spark, schema, files_per_trigger, glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
+    return reader.json(path)
 
 
 def stream_parquet(spark: SparkSession, path: str, schema: T.StructType | str,
