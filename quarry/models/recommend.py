@@ -75,8 +75,11 @@ def predict_ratings(model: Recommender, pairs: DataFrame, user: str = "user_id",
     return pairs.join(users, user).join(items, item).select(*pairs.columns, dot.alias("prediction"))
 
 
-# Factor rows in a block: a task holds two blocks and their score matrix (32 MB).
+# Factor rows in a block: a task holds the score matrix of two blocks (32 MB).
 BLOCK_ROWS = 2_000
+# Blocks are sent to tasks in spans: each side has about PIECES of them, however many rows it has, until a
+# span holds SPAN blocks. A row is sent once for each span of the other side that it meets.
+PIECES, SPAN = 16, 25
 
 
 def _best(ids: np.ndarray, features: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +89,22 @@ def _best(ids: np.ndarray, features: np.ndarray, asked: np.ndarray, k: int) -> t
     return ids[best], np.take_along_axis(scores, best, axis=1)
 
 
+def _best_of_blocks(ids: np.ndarray, features: np.ndarray, asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for any number of candidates, of which ``BLOCK_ROWS`` are scored at a time."""
+    found, scores = _best(ids[:BLOCK_ROWS], features[:BLOCK_ROWS], asked, k)
+    for start in range(BLOCK_ROWS, len(ids), BLOCK_ROWS):
+        more = _best(ids[start:start + BLOCK_ROWS], features[start:start + BLOCK_ROWS], asked, k)
+        found, scores = np.hstack([found, more[0]]), np.hstack([scores, more[1]])
+        kept = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        found, scores = np.take_along_axis(found, kept, axis=1), np.take_along_axis(scores, kept, axis=1)
+    return found, scores
+
+
+def _span(rows: int, block_rows: int) -> int:
+    """Number of blocks in a span of a side with so many rows."""
+    return max(1, min(SPAN, rows // (PIECES * block_rows)))
+
+
 def first_matches(queries: DataFrame, placed: DataFrame, k: int) -> DataFrame:
     """Each query's k best candidates in block 0, and the number of further blocks that may hold better ones.
 
@@ -125,24 +144,29 @@ def top_k_by_dot_product(queries: DataFrame, candidates: DataFrame, k: int, quer
     1..k (score descending, ties by candidate id).
 
     The result is that of comparing all pairs, but a query only meets the blocks that can still hold one
-    of its k best. Queries that need further blocks are grouped with these on the executors.
+    of its k best. Queries that need further blocks are grouped with these on the executors, a
+    span of blocks of either side at a time.
     """
     if queries.isEmpty() or candidates.isEmpty():
         return queries.sparkSession.createDataFrame([], f"{query_col} long, {cand_col} long, score double, rank int")
     placed = by_length(candidates, block_rows)
     first = _written(first_matches(queries, placed, k), "matches")
-    groups = max(1, math.ceil(first.where("more > 0").count() / block_rows))
+    asking, span = first.where("more > 0").count(), _span(placed.count(), block_rows)
+    groups = max(1, math.ceil(asking / (block_rows * _span(asking, block_rows))))
     open_queries = first.where("more > 0").select("id", "features", F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"),
-                                                  F.explode(F.expr("sequence(1L, more)")).alias("block"))
-    meetings = open_queries.select(F.col("group").alias("g"), F.col("block").alias("b")).distinct()
-    wanted = placed.join(meetings, F.col("block") == F.col("b")).select("id", "features", "g", "b")
+                                                  F.explode(F.expr(f"sequence(0L, (more - 1) div {span})")).alias("span"))
+    meetings = open_queries.select(F.col("group").alias("g"), F.col("span").alias("s")).distinct()
+    spans = placed.where("block > 0").withColumn("span", F.expr(f"(block - 1) div {span}"))
+    wanted = spans.join(meetings, F.col("span") == F.col("s")).select("id", "features", "g", "s")
 
     def score(asked: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
         offered = offered.sort_values("id")
-        found, scores = _best(offered["id"].to_numpy(), np.stack(offered["features"]), np.stack(asked["features"]), k)
+        ids, features, queries = offered["id"].to_numpy(), np.stack(offered["features"]), np.stack(asked["features"])
+        parts = [_best_of_blocks(ids, features, queries[start:start + BLOCK_ROWS], k) for start in range(0, len(asked), BLOCK_ROWS)]
+        found, scores = (np.concatenate(side) for side in zip(*parts))
         return pd.DataFrame({"id": np.repeat(asked["id"].to_numpy(), found.shape[1]), "found": found.ravel(), "score": scores.ravel()})
 
-    later = open_queries.groupBy("group", "block").cogroup(wanted.groupBy("g", "b")).applyInPandas(score, "id long, found long, score double")
+    later = open_queries.groupBy("group", "span").cogroup(wanted.groupBy("g", "s")).applyInPandas(score, "id long, found long, score double")
     pairs = first.select("id", F.inline(F.arrays_zip("found", F.col("scores").alias("score")))).union(later)
     w = Window.partitionBy("id").orderBy(F.col("score").desc(), F.col("found").asc())
     ranked = pairs.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)

@@ -126,6 +126,21 @@ def test_top_k_equals_all_pairs_and_skips_blocks(spark):
     assert later < 0.2 * 60 * 19
 
 
+def test_top_k_over_several_spans_of_blocks(spark, monkeypatch):
+    """Vectors of nearly one length, so that no block can be left out."""
+    from quarry.models import recommend
+    monkeypatch.setattr(recommend, "BLOCK_ROWS", 7)
+    monkeypatch.setattr(recommend, "SPAN", 3)
+    monkeypatch.setattr(recommend, "PIECES", 2)
+    rng = np.random.default_rng(4)
+    users, items = (v / np.linalg.norm(v, axis=1)[:, None] for v in (rng.normal(size=(50, 4)), rng.normal(size=(90, 4))))
+    items[60] = items[5]
+    asked, offered = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(side)], "id long, features array<double>") for side in (users, items))
+    found = {(r.u, r["rank"]): r.i for r in recommend.top_k_by_dot_product(asked, offered, 5, "u", "i", block_rows=10).collect()}
+    assert found == {(u, k + 1): i for u, scores in enumerate(users @ items.T)
+                     for k, i in enumerate(sorted(range(90), key=lambda j: (-round(scores[j], 12), j))[:5])}
+
+
 def test_film_report_with_large_ids(spark, tmp_path):
     from quarry.sources.files import scan_ratings
     rng = np.random.default_rng(5)

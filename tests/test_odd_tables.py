@@ -6,6 +6,7 @@ import os
 import pytest
 
 from quarry.plans import documents, feed, flowers, logs, passengers, patients, ratings, shoppers, staff, stocks
+from quarry.sources.files import write_text
 from tests.conftest import check_against_sql, data_root
 
 MODULES = [stocks, patients, shoppers, passengers, flowers, ratings, staff, logs, feed, documents]
@@ -19,5 +20,9 @@ def odd_dir():
 
 
 @pytest.mark.parametrize("module,name", CASES, ids=[c[1] for c in CASES])
-def test_query_matches_sql_on_odd_rows(spark, odd_dir, module, name):
-    check_against_sql(getattr(module, name)(spark, odd_dir), odd_dir, getattr(module, name.upper() + "_SQL"))
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, tmp_path, module, name):
+    source = odd_dir
+    if name == "neighbour_word_counts":  # reads text files
+        source = str(tmp_path / "texts")
+        write_text(documents.load_documents(spark, odd_dir).where("text IS NOT NULL"), source, "text")
+    check_against_sql(getattr(module, name)(spark, source), odd_dir, getattr(module, name.upper() + "_SQL"))
