@@ -139,7 +139,7 @@ def film_neighbours(spark: SparkSession, data_dir: str, k: int = 10, min_common:
     latest = rated.groupBy("user_id", "item_id").agg(F.max(F.struct("rated_at", "rating"))["rating"].alias("rating"))
     likes = latest.where(F.col("rating") >= liked_from).select("user_id", "item_id")
     fans = likes.groupBy("item_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") >= min_common)
-    pairs = common_members(likes.join(fans, "item_id"), "user_id", "item_id").where(F.col("common") >= min_common)
+    pairs = common_members(likes.join(fans, "item_id"), "user_id", "item_id", min_common=min_common, nearest=k)
     ways = pairs.select(F.inline(F.array(F.struct(F.col("left_id").alias("item_id"), F.col("right_id").alias("neighbour_id"), "common"),
                                          F.struct(F.col("right_id").alias("item_id"), F.col("left_id").alias("neighbour_id"), "common"))))
     either = F.col("fans") + F.col("neighbour_fans") - F.col("common")

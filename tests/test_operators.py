@@ -367,3 +367,34 @@ def test_common_members_over_many_blocks(spark):
     assert common_members(rows.limit(0), "m", "g").count() == 0
 
 
+def test_common_members_of_the_nearest_groups_only(spark):
+    from quarry.operators.overlap import common_members
+
+    sets = {g: {m for m in range(60) if (m * 7 + g * g) % 11 < 3 + g % 4} for g in range(-20, 40)}
+    rows = spark.createDataFrame([(m, g) for g, ms in sets.items() for m in ms], "m int, g int")
+
+    def nearest(g, pairs):
+        others = [(-n / (len(sets[g]) + len(sets[h]) - n), -n, h) for h in sets if h != g and (n := pairs.get((min(g, h), max(g, h)), 0)) >= 2]
+        return sorted(others)[:3]
+
+    every = {(a, b): len(sets[a] & sets[b]) for a in sets for b in sets if a < b}
+    for blocks in ({}, {"groups_per_block": 13}):
+        found = common_members(rows, "m", "g", min_common=2, nearest=3, **blocks).collect()
+        pairs = {(r.left_id, r.right_id): r.common for r in found}
+        assert len(pairs) == len(found) and pairs.items() <= every.items()
+        assert all(nearest(g, pairs) == nearest(g, every) for g in sets)
+        assert len(found) <= 3 * len(sets) * (5 if blocks else 1)
+
+
+def test_shared_members_are_counted_in_bounded_steps(monkeypatch):
+    import numpy as np
+
+    from quarry.operators import overlap
+
+    monkeypatch.setattr(overlap, "CELLS", 24)
+    held = np.random.default_rng(3).random((9, 17)) < 0.6
+    left_set, left_member = np.nonzero(held)
+    right_member, right_set = np.nonzero(held.T)
+    strips = list(overlap._shared((left_member, left_set), (right_member, right_set), (9, 9)))
+    assert len(strips) == 5 and [first for first, _ in strips] == [0, 2, 4, 6, 8]
+    assert (np.concatenate([table for _, table in strips]) == held.astype(int) @ held.T.astype(int)).all()
