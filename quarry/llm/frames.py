@@ -10,22 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from quarry.session import scratch_path
+from quarry.session import stored as stored
 
 SLICE_ROWS = 500
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later steps then start from files that outlive any executor, and from a plan of one scan:
-    loops over many steps keep short plans.
-    """
-    path = scratch_path(df.sparkSession, "step")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 FILTER_BITS = 24
 
 

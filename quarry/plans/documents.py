@@ -8,13 +8,18 @@ empty token) is reduced to one partial count per task before the shuffle.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import split_lines, tokens_by_whitespace
 from quarry.operators import text as text_ops
 from quarry.operators.relational import count_by, pack_struct
-from quarry.session import scratch_path
+from quarry.session import scratch_path, stored
 from quarry.sources.files import scan_text, write_text
 from quarry.sources.tables import read_table
 
@@ -134,6 +139,18 @@ SELECT {{'first': p[1], 'second': p[2]}} AS pair, count(*) AS count FROM pairs G
 """
 
 
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Different words of each space-separated ``text`` with their counts, a few hundred texts at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            found = [Counter(text.split(" ")) for text in part["text"].to_pylist()]
+            row = np.repeat(np.arange(len(found)), [len(c) for c in found])
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].take(pa.array(row)), part["group"].take(pa.array(row)), pa.array([w for c in found for w in c], pa.string()),
+                 pa.array([n for c in found for n in c.values()], pa.int64())], ["doc_id", "group", "word", "count"])
+
+
 def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` words that set each text apart from the others in its language.
 
@@ -142,20 +159,24 @@ def document_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     lower-cased text. Words that all texts of the group have score 0 and are left out; ties are in
     code-point order.
 
-    Words are counted per text before anything is joined. A word that most texts share is a hot key of
-    the join with the number of its texts, which Spark splits; the window per text holds its
-    different words only.
+    Words are counted within each text, and the counts are stored once. Most words of a text are among
+    the few that many texts have: of these, at most 1000 times as many as an average text has different
+    words, each task gets the whole list. Only counts of the other words are shuffled.
     """
     docs = load_documents(spark, data_dir).where(F.col("text").isNotNull()).select(
-        "doc_id", F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("group"), F.lower("text").alias("text"))
-    sizes = docs.where(F.col("text").rlike(r"\p{L}")).groupBy("group").agg(F.count(F.lit(1)).alias("texts"))
-    words = docs.select("doc_id", "group", F.explode(F.split("text", r"\P{L}+")).alias("word")).where(F.col("word") != "")
-    counts = words.groupBy("doc_id", "group", "word").agg(F.count(F.lit(1)).alias("count"))
-    spread = counts.groupBy("group", "word").agg(F.count(F.lit(1)).alias("having")).join(sizes, "group")
-    rarity = spread.where(F.col("having") < F.col("texts")).select(
-        "group", "word", F.ln(F.col("texts") / F.col("having")).alias("rarity"))
-    scored = counts.join(rarity, ["group", "word"]).select(
-        "doc_id", "word", "count", F.round(F.col("count") * F.col("rarity"), 6).alias("score")).where(F.col("score") > 0)
+        "doc_id", F.coalesce(F.concat(F.lit("="), F.col("lang")), F.lit("")).alias("group"),
+        F.lower("text").alias("text")).where(F.col("text").rlike(r"\p{L}"))
+    sizes = docs.groupBy("group").agg(F.count(F.lit(1)).alias("texts"))
+    words = F.trim(F.regexp_replace("text", r"\P{L}+", " "))
+    whole = docs.groupBy("doc_id", "group").agg(F.concat_ws(" ", F.collect_list(words)).alias("text"))
+    counts = stored(whole.mapInArrow(_count_words, "doc_id bigint, group string, word string, count bigint"))
+    spread = stored(counts.groupBy("group", "word").agg(F.count(F.lit(1)).alias("having")).join(sizes, "group").select(
+        "group", "word", "having", F.ln(F.col("texts") / F.col("having")).alias("rarity")))
+    often = F.col("having") * 1000 >= sizes.agg(F.sum("texts")).scalar()
+    common, rare = F.broadcast(spread.where(often).drop("having")), spread.where(~often).drop("having")
+    key = ["group", "word"]
+    rated = counts.join(common, key).unionByName(counts.join(common, key, "left_anti").join(rare, key))
+    scored = rated.select("doc_id", "word", "count", F.round(F.col("count") * F.col("rarity"), 6).alias("score")).where(F.col("score") > 0)
     best = Window.partitionBy("doc_id").orderBy(F.desc("score"), "word")
     return scored.select("doc_id", F.row_number().over(best).alias("rank"), "word", "count", "score").where(F.col("rank") <= k)
 

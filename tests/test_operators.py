@@ -398,3 +398,29 @@ def test_shared_members_are_counted_in_bounded_steps(monkeypatch):
     strips = list(overlap._shared((left_member, left_set), (right_member, right_set), (9, 9)))
     assert len(strips) == 5 and [first for first, _ in strips] == [0, 2, 4, 6, 8]
     assert (np.concatenate([table for _, table in strips]) == held.astype(int) @ held.T.astype(int)).all()
+
+
+def test_keywords_from_common_and_rare_words(spark, tmp_path):
+    from collections import Counter
+    from math import log
+
+    from quarry.plans.documents import document_keywords
+
+    # made-up texts: few words that many of them have, and one that no other has
+    texts = {d: f"all w{'abcdefg'[d % 7]} W{'abcdefg'[d % 7]}, w{'hijkl'[d % 5]} r{'abcdefghij'[d % 10]}{'abcdefghij'[d // 10 % 10]}{'abcdefghijkl'[d // 100]}"
+             for d in range(1200)}
+    spark.createDataFrame([(d, "en", t) for d, t in texts.items()], "doc_id bigint, lang string, text string") \
+        .write.parquet(str(tmp_path / "documents.parquet"))
+    words = {d: Counter(t.lower().replace(",", "").split()) for d, t in texts.items()}
+    having = Counter(w for c in words.values() for w in c)
+    assert min(having.values()) == 1 and len(having) > 1200
+    wanted = [(d, i + 1, w, c[w], s) for d, c in words.items()
+              for i, (s, w) in enumerate(sorted(((-round(n * log(1200 / having[w]), 6), w) for w, n in c.items() if having[w] < 1200)))]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        found = document_keywords(spark, str(tmp_path))
+        assert "BroadcastHashJoin" in found._jdf.queryExecution().executedPlan().toString()
+        assert [(r.doc_id, r["rank"], r.word, r["count"], -r.score) for r in found.orderBy("doc_id", "rank").collect()] == wanted
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
